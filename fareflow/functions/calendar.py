@@ -31,7 +31,9 @@ def day_category(date) -> Column:
 def month_name(date) -> Column:
     """Full English month name of a date, independent of the JVM locale; null stays null."""
     names = F.array(*[F.lit(m) for m in MONTH_NAMES])
-    return F.element_at(names, F.month(_col(date)))
+    d = _col(date)
+    # element_at with a null index does not give null, so guard explicitly.
+    return F.when(d.isNotNull(), F.element_at(names, F.month(d)))
 
 
 def year_month(date) -> Column:
