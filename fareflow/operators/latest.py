@@ -38,13 +38,17 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], count_as: str | No
 
 
 def _latest_value(field: str) -> Column:
-    """The non-null ``field`` of the latest fix (by fixed_at, then fix_id) that carries one."""
+    """The latest fix (by fixed_at, then fix_id) carrying a non-null ``field``, as a struct."""
     carries = F.col(field).isNotNull()
-    return F.max(F.when(carries, F.struct("fixed_at", "fix_id", field)))[field]
+    return F.max(F.when(carries, F.struct("fixed_at", "fix_id", F.col(field).alias("value"))))
 
 
-def summarise_fixes(fixes: DataFrame) -> DataFrame:
-    """One row per corrected trip: fix count, last fix time, cancel flag, latest new values."""
+def partial_fix_summary(fixes: DataFrame) -> DataFrame:
+    """Per corrected trip, a mergeable summary of some of its fixes.
+
+    Every field is combined with sum or max, so summaries of any split of the
+    log (micro-batches, restarts) merge into the summary of the whole log.
+    """
     return fixes.groupBy("trip_id").agg(
         F.count(F.lit(1)).alias("n_fixes"),
         F.max("fixed_at").alias("last_fixed_at"),
@@ -52,6 +56,29 @@ def summarise_fixes(fixes: DataFrame) -> DataFrame:
         *[_latest_value(c).alias(f"_new_{c}") for c in FIX_FIELDS])
 
 
+def merge_fix_summaries(parts: DataFrame) -> DataFrame:
+    """Merge partial summaries of the same trips into one summary per trip."""
+    return parts.groupBy("trip_id").agg(
+        F.sum("n_fixes").alias("n_fixes"), F.max("last_fixed_at").alias("last_fixed_at"),
+        F.max("_cancelled").alias("_cancelled"),
+        *[F.max(f"_new_{c}").alias(f"_new_{c}") for c in FIX_FIELDS])
+
+
+def summarise_fixes(fixes: DataFrame) -> DataFrame:
+    """One row per corrected trip: fix count, last fix time, cancel flag, latest new values."""
+    return partial_fix_summary(fixes)
+
+
+def apply_summary(trips: DataFrame, s: DataFrame, with_counts: bool = True) -> DataFrame:
+    """Apply per-trip fix summaries to one-row-per-trip data (see ``apply_fixes``)."""
+    j = trips.join(s, "trip_id", "left").where(F.coalesce(F.col("_cancelled"), F.lit(0)) == 0)
+    cols = [F.coalesce(F.col(f"_new_{c}.value"), F.col(c)).alias(c) if c in FIX_FIELDS else F.col(c)
+            for c in trips.columns]
+    if with_counts:
+        cols += [F.coalesce(F.col("n_fixes"), F.lit(0)).cast("long").alias("n_fixes"), F.col("last_fixed_at")]
+    return j.select(*cols)
+
+
 def apply_fixes(trips: DataFrame, fixes: DataFrame, with_counts: bool = True) -> DataFrame:
     """Replay a correction log over one-row-per-trip data.
 
@@ -60,10 +87,4 @@ def apply_fixes(trips: DataFrame, fixes: DataFrame, with_counts: bool = True) ->
     out of the left join. Both sides are aggregates keyed by trip_id, so the
     join reuses their hash partitioning. Re-applying the same log is a no-op.
     """
-    s = summarise_fixes(fixes)
-    j = trips.join(s, "trip_id", "left").where(F.coalesce(F.col("_cancelled"), F.lit(0)) == 0)
-    cols = [F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in FIX_FIELDS else F.col(c)
-            for c in trips.columns]
-    if with_counts:
-        cols += [F.coalesce(F.col("n_fixes"), F.lit(0)).alias("n_fixes"), F.col("last_fixed_at")]
-    return j.select(*cols)
+    return apply_summary(trips, summarise_fixes(fixes), with_counts)
