@@ -29,34 +29,34 @@ def transitions(trips: DataFrame, zone_ids: DataFrame) -> DataFrame:
 
 
 def stationary_shares(p: DataFrame, zone_ids: DataFrame, k: int, damping: float = DAMPING,
-                      tol: float = 1e-13, max_iter: int = 1000) -> DataFrame:
+                      tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
     """The fixed point share(j) = (1 - d)/k + d * sum_i share(i) P(i, j), where a zone
     without trips out spreads its share evenly over all k zones.
 
-    With c(j) = sum over zones with trips out of share(i) P(i, j), the teleport
-    and the evenly spread mass together are (1 - d * sum_j c(j)) / k, so one
-    step needs only the sparse transitions and a sum over the k zones.
-    Power iteration contracts by ``d`` per step; the vector is checkpointed
-    every few steps to keep the plan short.
+    With uniform teleport, that chain's fixed point is the leaky chain's fixed
+    point x = (1 - d)/k + d x P0 (zones without trips out keep nothing)
+    rescaled to sum 1, so the iteration needs no global sum per step. Each
+    step broadcasts the k-row vector into the sparse transitions (at most
+    k * k + k rows, kept in one partition), which carry a zero-weight self
+    edge per zone so every zone is present. Error after t steps is below 2 * d**t; the vector is
+    checkpointed every few steps to keep the plan short.
     """
     checkpoint_root(p.sparkSession)
-    p = p.checkpoint()
-    zones = zone_ids.select("zone_id").checkpoint()
-    v = zones.withColumn("share", F.lit(1.0 / k))
-    every = Window.partitionBy()
+    selfs = zone_ids.select(F.col("zone_id").alias("i"), F.col("zone_id").alias("j"), F.lit(0.0).alias("p"))
+    edges = p.select("i", "j", "p").unionByName(selfs).coalesce(1).checkpoint()
+    v = zone_ids.select("zone_id", F.lit(1.0 / k).alias("share"))
     steps = 0
     while steps < max_iter:
-        c = (v.join(p, v.zone_id == p.i).groupBy(F.col("j").alias("zone_id"))
+        c = (edges.join(F.broadcast(v), edges.i == v.zone_id).groupBy("j")
              .agg(F.sum(F.col("share") * F.col("p")).alias("c")))
-        full = zones.join(c, "zone_id", "left").fillna(0.0, subset=["c"])
-        v = full.select("zone_id", ((F.lit(1.0) - F.lit(damping) * F.sum("c").over(every)) / F.lit(k)
-                                    + F.lit(damping) * F.col("c")).alias("share"))
+        v = c.select(F.col("j").alias("zone_id"),
+                     (F.lit((1 - damping) / k) + F.lit(damping) * F.col("c")).alias("share"))
         steps += 1
         if steps % CHECKPOINT_EVERY == 0:
             v = v.checkpoint()
             if 2 * damping ** steps < tol:
                 break
-    return v
+    return v.select("zone_id", (F.col("share") / F.sum("share").over(Window.partitionBy())).alias("share"))
 
 
 def zone_flow_stationary(spark: SparkSession, folder: str) -> DataFrame:

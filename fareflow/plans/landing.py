@@ -61,30 +61,37 @@ def trip_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checked(lines: DataFrame) -> DataFrame:
-    """Data lines with cleaned fields, typed values and the first rule each one breaks."""
+    """Data lines with cleaned fields, typed values and the first rule each one breaks.
+
+    Three projections (clean, type, judge) keep every field expression single:
+    the optimizer does not merge projections that would duplicate them, so
+    generated code stays small.
+    """
     d = data_lines(lines)
-    cleaned = {i: P.clean_field(_field(i)) for i in range(P.N_FIELDS)}
-    typed = {"trip_id": P.parse_integer(cleaned[P.TRIP_ID], "bigint"),
-             "trip_date": P.parse_date(cleaned[P.DATE])}
-    number_ok = F.lit(True)
+    cleaned = d.select("file_name", "landed_at", "line_no", "line", F.size("_f").alias("_nf"),
+                       *[P.clean_field(_field(i)).alias(f"_c{i}") for i in range(P.N_FIELDS)])
+    c = {i: F.col(f"_c{i}") for i in range(P.N_FIELDS)}
+    typed_cols = {"trip_id": P.parse_integer(c[P.TRIP_ID], "bigint"),
+                  "trip_date": P.parse_date(c[P.DATE]),
+                  "gender": norm_gender(c[P.GENDER]),
+                  "pickup_time": norm_pickup_time(c[P.TIME])}
     for i, (name, typ) in P.INT_FIELDS.items():
-        typed[name] = P.parse_integer(cleaned[i], typ)
-        ok = cleaned[i].isNull() | typed[name].isNotNull()
-        if i == P.DURATION:
-            ok = cleaned[i].isNull() | (typed[name] >= 0)
-        number_ok = number_ok & ok
+        typed_cols[name] = P.parse_integer(c[i], typ)
+    for i, name in P.DECIMAL_FIELDS.items():
+        typed_cols[name] = P.parse_decimal(c[i])
+    typed = cleaned.select("*", *[e.alias(n) for n, e in typed_cols.items()])
+    number_ok = F.lit(True)
+    for i, (name, _) in P.INT_FIELDS.items():
+        ok = F.col(name).isNotNull() if i != P.DURATION else (F.col(name) >= 0)
+        number_ok = number_ok & (c[i].isNull() | ok)
     for i, name in P.DECIMAL_FIELDS.items():
-        typed[name] = P.parse_decimal(cleaned[i])
-        number_ok = number_ok & (cleaned[i].isNull() | typed[name].isNotNull())
-    date_ok = cleaned[P.DATE].isNull() | typed["trip_date"].isNotNull()
-    reason = (F.when(F.size("_f") != P.N_FIELDS, F.lit("field_count"))
-              .when(typed["trip_id"].isNull(), F.lit("trip_id"))
+        number_ok = number_ok & (c[i].isNull() | F.col(name).isNotNull())
+    date_ok = c[P.DATE].isNull() | F.col("trip_date").isNotNull()
+    reason = (F.when(F.col("_nf") != P.N_FIELDS, F.lit("field_count"))
+              .when(F.col("trip_id").isNull(), F.lit("trip_id"))
               .when(~date_ok, F.lit("date"))
               .when(~F.coalesce(number_ok, F.lit(False)), F.lit("number")))
-    typed["gender"] = norm_gender(cleaned[P.GENDER])
-    typed["pickup_time"] = norm_pickup_time(cleaned[P.TIME])
-    return d.select("file_name", "landed_at", "line_no", "line", reason.alias("reason"),
-                    *[typed[c].alias(c) for c in TRIP_FIELDS])
+    return typed.select("file_name", "landed_at", "line_no", "line", reason.alias("reason"), *TRIP_FIELDS)
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
