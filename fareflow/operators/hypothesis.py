@@ -105,41 +105,49 @@ def _poly(coefs, x):
 def shapiro_sums(df: DataFrame, x: str, groups: list[str] | None = None,
                  n_buckets: int = DEFAULT_BUCKETS, chunk: int = CHUNK) -> DataFrame:
     """Per group: n, the centred sum of squares, the four extreme order statistics,
-    sum(m_i * x_(i)) and S = sum(m_i^2) with m_i the normal scores of (i - 3/8)/(n + 1/4).
+    sum(m_i * x_(i)) with x centred, and S = sum(m_i^2), where m_i are the normal
+    scores of (i - 3/8)/(n + 1/4). Extremes and sums are shifted by the group mean
+    (``_mean`` holds it).
 
     A run of equal values occupies consecutive positions; it is cut into
-    chunks of at most ``chunk`` positions, the chunks are spread over tasks,
-    and each chunk sums its normal scores inside the JVM.
+    chunks of at most ``chunk`` positions and the chunks are spread
+    round-robin over the session's shuffle partitions before being expanded
+    into one row per position. The normal score is then an ordinary
+    (code-generated) column, and everything comes from one partially
+    aggregated pass, with values shifted by an approximate median to keep the
+    sums well conditioned; the exact centring is applied at the end.
     """
     groups = list(groups or [])
     base = df.where(_finite(x)).select(*groups, F.col(x).cast("double").alias("_v"))
-    vp = value_positions(base, "_v", groups, n_buckets)
-
-    def order_stat(k):  # value at 0-based position k (an expression of n)
-        return F.max(F.when((F.col("start") <= k) & (k < F.col("start") + F.col("cnt")), F.col("_v")))
-
-    first = vp.groupBy(*groups).agg(
-        F.first("n").alias("n"), (F.sum(F.col("_v") * F.col("cnt")) / F.first("n")).alias("_mean"),
-        order_stat(F.lit(0)).alias("x1"), order_stat(F.lit(1)).alias("x2"),
-        order_stat(F.col("n") - 2).alias("xn1"), order_stat(F.col("n") - 1).alias("xn"))
-    j = vp.drop("n").join(first, groups) if groups else vp.drop("n").crossJoin(first)
-    j = j.withColumn("_d", F.col("_v") - F.col("_mean"))
-    ss = j.groupBy(*groups).agg(F.sum(F.col("cnt") * F.col("_d") * F.col("_d")).alias("ss"))
-    chunks = (j.select(*groups, "_d", "n", "start", "cnt",
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("cnt") - 1) / chunk).cast("long"))).alias("_k"))
-              .repartition(max(1, n_buckets)))
+    vp = value_positions(base, "_v", groups, n_buckets, with_centre=True)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (vp.select(*groups, (F.col("_v") - F.col("centre")).alias("_d"), "centre", "n", "start", "cnt",
+                        F.explode(F.sequence(F.lit(0).cast("long"),
+                                             F.floor((F.col("cnt") - 1) / chunk).cast("long"))).alias("_k"))
+              .repartition(parts))
     lo = F.col("start") + 1 + F.col("_k") * chunk
     hi = F.least(F.col("start") + F.col("cnt"), F.col("start") + (F.col("_k") + 1) * chunk)
-    nn = F.col("n").cast("double")
-    scores = F.transform(F.sequence(lo, hi), lambda i: normal.probit((i - 0.375) / (nn + 0.25)))
-    sums = chunks.select(*groups, "_d",
-                         F.aggregate(scores, F.lit(0.0), lambda a, m: a + m).alias("_sm"),
-                         F.aggregate(scores, F.lit(0.0), lambda a, m: a + m * m).alias("_sm2"))
-    msum = sums.groupBy(*groups).agg(F.sum(F.col("_sm") * F.col("_d")).alias("smx"),
-                                     F.sum("_sm2").alias("s"))
-    out = first.join(ss, groups) if groups else first.crossJoin(ss)
-    out = out.join(msum, groups) if groups else out.crossJoin(msum)
-    return out.select(*groups, "n", "_mean", "x1", "x2", "xn1", "xn", "ss", "smx", "s")
+    positions = chunks.select(*groups, "_d", "centre", "n", F.explode(F.sequence(lo, hi)).alias("_i"))
+    m = normal.probit((F.col("_i") - 0.375) / (F.col("n").cast("double") + 0.25))
+    scored = positions.select(*groups, "_d", "centre", "n", "_i", m.alias("_m"))
+
+    def at(pos):  # shifted value at 1-based position ``pos``
+        return F.max(F.when(F.col("_i") == pos, F.col("_d")))
+
+    d, mm = F.col("_d"), F.col("_m")
+    sums = scored.groupBy(*groups).agg(
+        F.max("n").alias("n"), F.max("centre").alias("_c"),
+        F.sum(d).alias("_sx"), F.sum(d * d).alias("_sxx"),
+        F.sum(mm * d).alias("_smx"), F.sum(mm).alias("_sm"), F.sum(mm * mm).alias("s"),
+        at(F.lit(1)).alias("_x1"), at(F.lit(2)).alias("_x2"),
+        at(F.col("n") - 1).alias("_xn1"), at(F.col("n")).alias("_xn"))
+    shift = F.col("_sx") / F.col("n")  # group mean minus the centre
+    return sums.select(
+        *groups, "n", (F.col("_c") + shift).alias("_mean"),
+        (F.col("_x1") - shift).alias("x1"), (F.col("_x2") - shift).alias("x2"),
+        (F.col("_xn1") - shift).alias("xn1"), (F.col("_xn") - shift).alias("xn"),
+        (F.col("_sxx") - F.col("_sx") * shift).alias("ss"),
+        (F.col("_smx") - shift * F.col("_sm")).alias("smx"), "s")
 
 
 def shapiro_from_sums(n: int, mean: float, x1: float, x2: float, xn1: float, xn: float,
@@ -205,7 +213,7 @@ def shapiro_wilk_test(df: DataFrame, x: str, groups: list[str] | None = None,
                       n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Shapiro-Wilk W (Royston 1992) and p-value of ``x`` per group."""
     groups = list(groups or [])
-    sums = shapiro_sums(df, x, groups, n_buckets).withColumnRenamed("_mean", "mean_")
+    sums = shapiro_sums(df, x, groups, n_buckets).withColumn("mean_", F.lit(0.0))
     schema_groups = [f"{g} {sums.schema[g].dataType.simpleString()}" for g in groups]
     schema = ", ".join(schema_groups + ["n bigint", "statistic double", "p_value double",
                                         "is_normal boolean", "p_reliable boolean"])

@@ -35,13 +35,16 @@ def bucket_of(value_col: str, bounds: list[float]):
 
 
 def value_positions(df: DataFrame, value: str, groups: list[str] | None = None,
-                    n_buckets: int = DEFAULT_BUCKETS, rel_err: float = 1e-3) -> DataFrame:
+                    n_buckets: int = DEFAULT_BUCKETS, rel_err: float = 1e-3,
+                    with_centre: bool = False) -> DataFrame:
     """One row per (groups, distinct value) with its multiplicity and position.
 
     Columns: the group columns, ``value``, ``cnt`` (rows holding the value),
     ``start`` (rows in the group with a smaller value) and ``n`` (rows in the
     group). The value's rows occupy 1-based positions start + 1 .. start + cnt.
-    Null values must be filtered out by the caller.
+    Null values must be filtered out by the caller. With ``with_centre`` a
+    column ``centre`` holds the approximate median of all values, a shift
+    that keeps later sums of squares well conditioned.
     """
     groups = list(groups or [])
     vc = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
@@ -58,9 +61,10 @@ def value_positions(df: DataFrame, value: str, groups: list[str] | None = None,
     located = vc.join(offsets, groups + ["_b"])
     w = (Window.partitionBy(*groups, "_b").orderBy(value)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    extra = [F.lit(float(bounds[len(bounds) // 2]) if bounds else 0.0).alias("centre")] if with_centre else []
     return located.select(
         *groups, value, "cnt",
-        (F.col("_off") + F.sum("cnt").over(w) - F.col("cnt")).alias("start"), "n")
+        (F.col("_off") + F.sum("cnt").over(w) - F.col("cnt")).alias("start"), "n", *extra)
 
 
 def mid_ranks(df: DataFrame, value: str, groups: list[str] | None = None,
