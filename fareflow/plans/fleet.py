@@ -9,8 +9,8 @@ from fareflow.session import checkpoint_root
 from fareflow.sources import tables
 
 DAMPING = 0.85
-# Iterations between lineage cuts of the iterated vector.
-CHECKPOINT_EVERY = 10
+# Iterations between lineage cuts (and convergence checks) of the iterated vector.
+CHECKPOINT_EVERY = 5
 
 
 def transitions(trips: DataFrame, zone_ids: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def transitions(trips: DataFrame, zone_ids: DataFrame) -> DataFrame:
 
 
 def stationary_shares(p: DataFrame, zone_ids: DataFrame, k: int, damping: float = DAMPING,
-                      tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
+                      tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
     """The fixed point share(j) = (1 - d)/k + d * sum_i share(i) P(i, j), where a zone
     without trips out spreads its share evenly over all k zones.
 
@@ -38,24 +38,36 @@ def stationary_shares(p: DataFrame, zone_ids: DataFrame, k: int, damping: float
     rescaled to sum 1, so the iteration needs no global sum per step. Each
     step broadcasts the k-row vector into the sparse transitions (at most
     k * k + k rows, kept in one partition), which carry a zero-weight self
-    edge per zone so every zone is present. Error after t steps is below 2 * d**t; the vector is
-    checkpointed every few steps to keep the plan short.
+    edge per zone so every zone is present.
+
+    The step is a contraction by ``d`` in L1, so the distance to the fixed
+    point is at most d / (1 - d) times the last step's change. Every few
+    steps the vector is checkpointed (cutting the plan) and that change is
+    measured with one small aggregate; iteration stops once the bound is
+    below ``tol``.
     """
     checkpoint_root(p.sparkSession)
     selfs = zone_ids.select(F.col("zone_id").alias("i"), F.col("zone_id").alias("j"), F.lit(0.0).alias("p"))
     edges = p.select("i", "j", "p").unionByName(selfs).coalesce(1).checkpoint()
+
+    def step(v: DataFrame) -> DataFrame:
+        c = (edges.join(F.broadcast(v), edges.i == v.zone_id).groupBy("j")
+             .agg(F.sum(F.col("share") * F.col("p")).alias("c")))
+        return c.select(F.col("j").alias("zone_id"),
+                        (F.lit((1 - damping) / k) + F.lit(damping) * F.col("c")).alias("share"))
+
     v = zone_ids.select("zone_id", F.lit(1.0 / k).alias("share"))
     steps = 0
     while steps < max_iter:
-        c = (edges.join(F.broadcast(v), edges.i == v.zone_id).groupBy("j")
-             .agg(F.sum(F.col("share") * F.col("p")).alias("c")))
-        v = c.select(F.col("j").alias("zone_id"),
-                     (F.lit((1 - damping) / k) + F.lit(damping) * F.col("c")).alias("share"))
-        steps += 1
-        if steps % CHECKPOINT_EVERY == 0:
-            v = v.checkpoint()
-            if 2 * damping ** steps < tol:
-                break
+        for _ in range(CHECKPOINT_EVERY - 1):
+            v = step(v)
+        prev = v.checkpoint()
+        v = step(prev).checkpoint()
+        steps += CHECKPOINT_EVERY
+        change = (v.join(prev.withColumnRenamed("share", "_prev"), "zone_id")
+                  .agg(F.sum(F.abs(F.col("share") - F.col("_prev")))).collect()[0][0])
+        if damping / (1 - damping) * change < tol:
+            break
     return v.select("zone_id", (F.col("share") / F.sum("share").over(Window.partitionBy())).alias("share"))
 
 
