@@ -23,10 +23,18 @@ INGESTED_COLUMNS = TRIP_FIELDS + ["file_name", "landed_at"]
 LANDING_ORDER = ["landed_at", "file_name", "line_no"]
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over the cluster's cores when it arrives in fewer partitions
+    (a single landed file, one row group); parsing is CPU-bound, so one task per
+    core beats one task in all. Large inputs keep their partitioning."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines other than each file's header (line 1) and empty lines, with fields split out."""
     text = P.strip_cr(F.col("line"))
-    return (lines.withColumn("_text", text)
+    return (spread_small_input(lines).withColumn("_text", text)
             .where((F.col("line_no") > 1) & (F.col("_text") != ""))
             .withColumn("_f", P.split_fields(F.col("_text"))))
 
