@@ -166,7 +166,7 @@ def write_ingest(lines: DataFrame, out_root: str) -> None:
     quarantine_lines(lines).write.mode("overwrite").parquet(f"{out_root}/quarantine")
 
 
-# Reference SQL (DuckDB) shared by the landing queries: data lines with their
+# DuckDB SQL shared by the landing queries: data lines with their
 # fields cleaned (trimmed, unquoted, empty as null), typed, and the first
 # broken rule. Scan-only columns keep untrimmed text fields.
 _LINES_SQL = r"""

@@ -22,5 +22,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, odd_dir, query, sql):
+def test_matches_duckdb_sql(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
