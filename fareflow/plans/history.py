@@ -119,29 +119,37 @@ def fix_revenue_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly corrections and their net effect on recorded revenue.
 
     Each trip's fixes are walked in (fixed_at, fix_id) order from the latest
-    delivery's amount: the amount before a fix is the last amount set by an
-    earlier fix (an update's new total, or 0 for a cancel), else the base.
-    The walk is a window partitioned by trip over the (small) fix log.
+    delivery's amount; an update with a new total, or a cancel (new amount 0),
+    changes the running amount by new minus old. Those changes telescope: in
+    one month a trip's changes sum to the last amount set in the month minus
+    the last amount set before it (or the base). When the base is null the
+    first change has no value and the sum starts from the month's first
+    amount set instead. So the job is aggregations per (trip, month), plus a
+    window over at most one row per month per trip: a trip fixed millions of
+    times never lands in one task.
     """
     base = latest_deliveries(tables.trips(spark, folder)).select(
         "trip_id", F.col("total_amount").alias("_base"))
-    fixes = tables.trip_fixes(spark, folder).join(base, "trip_id")
-    is_update = (F.col("action") == "update") & F.col("total_amount").isNotNull()
+    fixes = tables.trip_fixes(spark, folder).join(base.select("trip_id"), "trip_id", "left_semi")
+    month = cal.utc_year_month("fixed_at").alias("month")
+    is_update = F.col("action") == "update"
     is_cancel = F.col("action") == "cancel"
-    sets = F.when(is_update, F.col("total_amount")).when(is_cancel, F.lit(0.0))
-    w = (Window.partitionBy("trip_id").orderBy("fixed_at", "fix_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    # Whether any earlier fix set the amount, and the last amount so set.
-    prior_set = F.max(sets.isNotNull().cast("int")).over(w)
-    last_set = F.last(sets, ignorenulls=True).over(w)
-    running = F.when(F.coalesce(prior_set, F.lit(0)) == 1, last_set).otherwise(F.col("_base"))
-    walked = fixes.withColumn("_running", running).withColumn(
-        "_change", F.when(is_update, F.col("total_amount") - F.col("_running"))
-        .when(is_cancel, -F.col("_running")))
-    return (walked.groupBy(cal.utc_year_month("fixed_at").alias("month"))
-            .agg(F.count(F.when(F.col("action") == "update", 1)).alias("n_updates"),
-                 F.count(F.when(is_cancel, 1)).alias("n_cancels"),
-                 F.coalesce(F.sum("_change"), F.lit(0.0)).alias("amount_delta")))
+    counts = fixes.groupBy(month).agg(F.count(F.when(is_update, 1)).alias("n_updates"),
+                                      F.count(F.when(is_cancel, 1)).alias("n_cancels"))
+    sets = (F.when(is_update & F.col("total_amount").isNotNull(), F.col("total_amount"))
+            .when(is_cancel, F.lit(0.0)))
+    setting = fixes.select("trip_id", month, "fixed_at", "fix_id", sets.alias("_set")).where(
+        F.col("_set").isNotNull())
+    per_month = setting.groupBy("trip_id", "month").agg(
+        F.max(F.struct("fixed_at", "fix_id", "_set"))["_set"].alias("_last"),
+        F.min(F.struct("fixed_at", "fix_id", "_set"))["_set"].alias("_first"))
+    before = F.lag("_last").over(Window.partitionBy("trip_id").orderBy("month"))
+    walked = per_month.join(base, "trip_id").withColumn("_before", before)
+    start = F.coalesce(F.col("_before"), F.col("_base"), F.col("_first"))
+    deltas = walked.groupBy("month").agg(F.sum(F.col("_last") - start).alias("_delta"))
+    return (counts.join(deltas, "month", "left")
+            .select("month", "n_updates", "n_cancels",
+                    F.coalesce(F.col("_delta"), F.lit(0.0)).alias("amount_delta")))
 
 
 FIX_REVENUE_IMPACT_SQL = """
