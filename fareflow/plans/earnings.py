@@ -297,6 +297,7 @@ def top_zone_per_segment_of(trips: DataFrame) -> DataFrame:
 
 
 def top_zone_per_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """For each exact (M/F, Day/Night) segment, the pickup zone that brought in the most revenue."""
     return top_zone_per_segment_of(tables.trips(spark, folder))
 
 
@@ -323,6 +324,7 @@ def zone_revenue_ranking_of(trips: DataFrame) -> DataFrame:
 
 
 def zone_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones ranked by the total amount drivers received there, highest first."""
     return zone_revenue_ranking_of(tables.trips(spark, folder))
 
 

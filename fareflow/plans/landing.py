@@ -109,6 +109,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
 
 def trip_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed CSV lines the ingest rejects, each with the first validation rule it breaks."""
     return quarantine_lines(tables.trip_files(spark, folder))
 
 

@@ -30,6 +30,7 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 
 def trip_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip column's position, type, the row count and its non-null count."""
     return table_profile(tables.trips(spark, folder))
 
 
@@ -55,6 +56,7 @@ def with_month_name(df: DataFrame, date_column: str = "trip_date") -> DataFrame:
 
 
 def trip_month_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip with the full English month name of its date added."""
     return with_month_name(tables.trips(spark, folder))
 
 

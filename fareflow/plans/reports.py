@@ -60,4 +60,5 @@ def exploration(trips: DataFrame) -> DataFrame:
 
 
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Earnings, zone rankings, tip matrices and both hypothesis tests as (section, key, metric, value) rows."""
     return exploration(tables.trips(spark, folder))
