@@ -4,6 +4,12 @@ The feed is a folder of Parquet files landing in record-time order. Spark
 keeps the aggregation state in the checkpoint; each micro-batch emits the
 groups it changed (update mode) and upserts them into the output table, so a
 restart resumes from the last committed batch without recounting.
+
+For the daily zone revenue, a day's row is provisional until the watermark
+passes the day plus the allowance; Spark then drops that day's state, and
+the upserted row is final. Update mode (rather than append) also delivers the
+last days of a finite feed, which append mode would hold back until later
+records moved the watermark.
 """
 
 from __future__ import annotations
