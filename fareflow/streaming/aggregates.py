@@ -5,11 +5,9 @@ keeps the aggregation state in the checkpoint; each micro-batch emits the
 groups it changed (update mode) and upserts them into the output table, so a
 restart resumes from the last committed batch without recounting.
 
-For the daily zone revenue, a day's row is provisional until the watermark
-passes the day plus the allowance; Spark then drops that day's state, and
-the upserted row is final. Update mode (rather than append) also delivers the
-last days of a finite feed, which append mode would hold back until later
-records moved the watermark.
+For the daily zone revenue, a day's row is final once the day plus the
+allowance has passed: later records for it no longer count. Update mode
+(rather than append) also delivers the last days of a finite feed.
 """
 
 from __future__ import annotations
@@ -18,16 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareflow.functions.calendar import SECONDS_PER_DAY, arrived_within
+from fareflow.functions.calendar import arrived_within
 from fareflow.streaming.upsert import read_upserted, upsert_writer
 
 TRIP_SCHEMA = ("trip_id bigint, driver_id bigint, gender string, pickup_zone int, dropoff_zone int, "
                "n_passengers int, trip_date date, pickup_time string, duration_min int, tip double, "
                "total_amount double, recorded_at timestamp")
 ALLOWANCE_DAYS = 3
-# Extra watermark slack beyond the allowance, covering records stamped before
-# their trip date; it delays state clean-up, never changes results.
-WATERMARK_SLACK_DAYS = 1
 
 
 def trip_feed(spark: SparkSession, feed_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,20 +64,16 @@ def zone_day_totals(feed: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> Da
     """Per (trip_date, pickup_zone) counts and revenue over rows that arrived in time.
 
     A row counts if it was recorded before 00:00 UTC of its trip date plus the
-    allowance; that rule depends only on the row, so batch boundaries cannot
-    change the result. The event time (the trip date's UTC midnight) carries a
-    watermark of the allowance plus slack, which lets Spark drop a day's state
-    once no counting row can arrive for it.
+    allowance. That rule depends only on the row, so batch boundaries cannot
+    change the result. There is deliberately no event-time watermark: a
+    single record dated far ahead of its arrival would move the watermark and
+    make Spark drop valid later rows. The state holds one row per (day, zone),
+    so it grows with the calendar, not with the trips.
     """
     counted = feed.where(F.col("trip_date").isNotNull() & F.col("pickup_zone").isNotNull()
                          & arrived_within("trip_date", "recorded_at", allowance_days))
-    with_event = counted.withColumn(
-        "event_ts", F.timestamp_seconds(F.unix_date("trip_date").cast("long") * SECONDS_PER_DAY))
-    delay = f"{allowance_days + WATERMARK_SLACK_DAYS} days"
-    return (with_event.withWatermark("event_ts", delay)
-            .groupBy("event_ts", "trip_date", "pickup_zone")
-            .agg(F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue"))
-            .drop("event_ts"))
+    return (counted.groupBy("trip_date", "pickup_zone")
+            .agg(F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue")))
 
 
 def start_zone_daily_revenue(spark: SparkSession, feed_path: str, out_root: str, checkpoint: str,
