@@ -52,14 +52,20 @@ def build_session(master: str | None = None, app_name: str = "fareflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and work tables.
 
-    It is read from ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder, which executors on other hosts could not see.
+    It is ``spark.checkpoint.dir``, or the context's checkpoint folder if one
+    was set directly. Only a local-mode session without either (a laptop, a
+    test) gets a fresh scratch folder; on a cluster a missing setting is an
+    error, because a machine-local folder is invisible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; name a folder all executors share")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a folder all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fareflow-ckpt-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
