@@ -65,3 +65,23 @@ def test_scratch_paths_live_under_checkpoint_root(spark):
     root = checkpoint_root(spark)
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a.startswith(root) and b.startswith(root) and a != b
+
+
+def _nulls_first_key(row):
+    return tuple((v is not None, v if v is not None else 0) for v in row)
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 2),
+                               st.one_of(st.none(), st.integers(-2, 2)),
+                               st.one_of(st.none(), st.sampled_from(["x", "y"]))),
+                     min_size=1, max_size=30))
+def test_latest_per_key_matches_sorting(spark, rows):
+    from fareflow.operators.latest import latest_per_key
+    df = spark.createDataFrame(rows, "k int, t int, a int, b string")
+    got = {r.k: tuple(r) for r in latest_per_key(df, "k", ["t"], count_as="n").collect()}
+    for k in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == k]
+        # Greatest t, then the last row when the other columns are sorted ascending, nulls first.
+        best = max(mine, key=lambda r: _nulls_first_key(r[1:]))
+        assert got[k] == best + (len(mine),)
