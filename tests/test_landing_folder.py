@@ -49,3 +49,13 @@ def test_ingest_job_matches_table_ingest(spark, odd_dir, tmp_path):
     assert sorted(got.collect()) == sorted(want.collect())
     q = spark.read.parquet(f"{out}/quarantine")
     assert sorted(q.collect()) == sorted(landing.quarantine_lines(lines).collect())
+
+
+def test_csv_reader_matches_line_scan(spark, odd_dir, tmp_path):
+    from fareflow.sources.csv import read_trip_csv
+    names = land_files(odd_dir, str(tmp_path), max_files=4)
+    got = read_trip_csv(spark, str(tmp_path))
+    lines = spark.read.parquet(table_path(odd_dir, "trip_files"))
+    want = landing.scan_lines(lines.where(lines.file_name.isin(names))).drop("file_name", "line_no")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        map(tuple, want.select(*got.columns).collect()), key=repr)
