@@ -21,7 +21,7 @@ from fareflow.sources.tables import read_table
 
 # The index is fitted on about this many rows, chosen by a hash of vec_id; it then holds every row.
 SAMPLE_ROWS = 6_000
-PARTS, PROBES = 16, 6
+PARTS, PROBES = 16, 12
 NEIGHBOURS = 10
 
 

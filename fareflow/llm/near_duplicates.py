@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.components import components
@@ -28,10 +28,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles, bounds = shingle_sets(texts)
             bands = band_keys(signatures(shingles, bounds)).reshape(-1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(low, len(texts)), pa.array(np.diff(bounds)),
+                [*(batch.column(c).slice(low, len(texts)) for c in ("doc_id", "text_hash")), pa.array(np.diff(bounds)),
                  pa.array(set_keys(shingles, bounds).view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(bands))],
-                ["doc_id", "n_shingles", "node", "bands"])
+                ["doc_id", "text_hash", "n_shingles", "node", "bands"])
 
 
 def _confirm(min_percent: int):
@@ -73,17 +73,18 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
 
     Returns:
         doc_id, n_shingles, component_id (the smallest doc_id that links reach)
-        and kept (doc_id = component_id), one row per input row. Null and empty
+        and kept (doc_id = component_id), one row per input row; then text_hash
+        and group, a key of the component that is null without shingles. Null and empty
         texts have no shingles and no links. Rows that repeat a doc_id are judged
-        by their own texts. A null doc_id is kept only if its group has no other id.
+        by their own texts. A null doc_id is never ``kept``.
 
     Within a band, each node is first compared with one leader. That joins large
     groups at a cost of one comparison per node. Only nodes of a band that are
     still in different components are then compared with each other, so no link
     that could join two components is missed.
     """
-    signed = stored(docs.select("doc_id", "text").mapInArrow(
-        _sign, "doc_id long, n_shingles long, node long, bands array<long>"), "signatures")
+    signed = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        _sign, "doc_id long, text_hash long, n_shingles long, node long, bands array<long>"), "signatures")
     sets = signed.where("n_shingles > 0")
     nodes = stored(sets.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "nodes")
     banded = sets.join(nodes, ["node", "n_shingles", "doc_id"], "left_semi").select(
@@ -122,11 +123,26 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
 
     grouped = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = stored(grouped.groupBy("label").agg(F.min("doc_id").alias("component_id")), "components")
-    named = stored(grouped.join(smallest, "label").select("node", "component_id"), "node-components")
+    named = stored(grouped.join(smallest, "label").select("node", "component_id", F.col("label").alias("group")), "node-components")
     return (signed.drop("bands").withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
             .join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(False)).alias("kept"),
+                    "text_hash", "group"))
+
+
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """Keep one row of each group of near copies, the one with the smallest doc_id, and all texts without words."""
+    groups = near_duplicates(docs).where("group IS NOT NULL").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
+    first = stored(groups.select(F.col("first.doc_id").alias("_doc_id"), F.col("first.text_hash").alias("_hash")), "survivors")
+    wordless = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    found = docs.withColumn("_text_hash", F.xxhash64("text")).join(
+        first, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi").where(~wordless)
+    # Rows that repeat both id and text are one document.
+    turn = Window.partitionBy("doc_id", "_text_hash").orderBy("_text_hash")
+    single = found.withColumn("_turn", F.row_number().over(turn)).where("_turn = 1").select(*docs.columns)
+    return single.unionByName(docs.where(wordless))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,8 +132,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     return fit([values[i] for i in order], good[order])
 
 
-def score_quality(docs: DataFrame, model) -> DataFrame:
-    """Add ``score``, the probability that a text is good, to every row. Null and empty texts count alike."""
+def score_quality(docs: DataFrame, model, name: str = "score") -> DataFrame:
+    """Add column ``name``, the probability that a text is good, to every row. Null and empty texts count alike."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +147,10 @@ def score_quality(docs: DataFrame, model) -> DataFrame:
                         margins[i] = weight.sum() / max(1e-9, np.sqrt((ratio ** 2).sum()))
                 scores = 1 / (1 + np.exp(-np.clip(slope * margins + offset, -30, 30)))
                 rows = batch.slice(low, len(texts))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores)], [*rows.schema.names, "score"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores)], [*rows.schema.names, name])
 
-    rows = docs.drop("score")
-    return rows.mapInArrow(score, StructType([*rows.schema.fields, StructField("score", DoubleType())]))
+    rows = docs.drop(name)
+    return rows.mapInArrow(score, StructType([*rows.schema.fields, StructField(name, DoubleType())]))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

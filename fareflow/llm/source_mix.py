@@ -92,6 +92,15 @@ def mix_sources(rows: DataFrame, size: str, by: list[str], seed: int = 0) -> Dat
         *rows.columns, "source_size", "target", "taken")
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: each document as often as its taken words fill it, rounded. Documents without words stay once."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count("text").alias("size"),
+                       F.xxhash64("text").alias("text_hash"))
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
+    mixed = mix_sources(rows, "size", ["doc_id", "text_hash"])
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document enter the mix of all sources."""
     rows = documents(spark, folder).select(
