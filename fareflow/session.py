@@ -36,13 +36,7 @@ def build_session(master: str | None = None, app_name: str = "fareflow",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    extra = dict(extra or {})
-    active = SparkSession.getActiveSession()
-    named = extra.get("spark.checkpoint.dir") or (
-        active.conf.get("spark.checkpoint.dir", None) if active else None)
-    if not named:
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="fareflow-ckpt-")
-    for key, value in extra.items():
+    for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     checkpoint_root(spark)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.functions.calendar import arrived_within
-from fareflow.streaming.upsert import read_upserted, upsert_writer
+from fareflow.streaming.upsert import MAX_FILE_AGE, read_upserted, upsert_writer
 
 TRIP_SCHEMA = ("trip_id bigint, driver_id bigint, gender string, pickup_zone int, dropoff_zone int, "
                "n_passengers int, trip_date date, pickup_time string, duration_min int, tip double, "
@@ -26,7 +26,7 @@ ALLOWANCE_DAYS = 3
 
 
 def trip_feed(spark: SparkSession, feed_path: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TRIP_SCHEMA)
+    reader = spark.readStream.schema(TRIP_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(feed_path)

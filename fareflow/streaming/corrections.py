@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from fareflow.operators.latest import FIX_FIELDS, merge_fix_summaries, partial_fix_summary
-from fareflow.streaming.upsert import latest_by_key, read_deltas, write_delta
+from fareflow.streaming.upsert import MAX_FILE_AGE, latest_by_key, read_deltas, write_delta
 
 FIX_SCHEMA = ("fix_id bigint, trip_id bigint, fixed_at timestamp, action string, tip double, "
               "total_amount double, pickup_zone int, dropoff_zone int, reason string")
@@ -62,7 +62,7 @@ def start_fix_merge(spark: SparkSession, trips_latest: DataFrame, fixes_path: st
                     available_now: bool = True) -> StreamingQuery:
     """Start applying fixes from Parquet files landing in ``fixes_path`` (oldest first)."""
     write_base(trips_latest, out_root)
-    reader = spark.readStream.schema(FIX_SCHEMA)
+    reader = spark.readStream.schema(FIX_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     w = (reader.parquet(fixes_path).writeStream.foreachBatch(_process(out_root))

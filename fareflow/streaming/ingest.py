@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareflow.operators.latest import latest_per_key
 from fareflow.plans.landing import INGESTED_COLUMNS, LANDING_ORDER, quarantine_lines, valid_lines
 from fareflow.sources.landing import file_lines
-from fareflow.streaming.upsert import read_deltas, write_delta
+from fareflow.streaming.upsert import MAX_FILE_AGE, read_deltas, write_delta
 
 
 def _process(out_root: str):
@@ -32,7 +32,7 @@ def _process(out_root: str):
 
 def start_trip_ingest(spark: SparkSession, landing_path: str, out_root: str, checkpoint: str,
                       files_per_batch: int | None = None, available_now: bool = True,
-                      pattern: str = "*.csv", max_file_age: str = "3650d") -> StreamingQuery:
+                      pattern: str = "*.csv", max_file_age: str = MAX_FILE_AGE) -> StreamingQuery:
     """Start ingesting CSV files as they land in ``landing_path`` (oldest files first).
 
     Files older than ``max_file_age`` relative to the newest file seen are

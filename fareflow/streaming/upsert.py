@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+# The file source skips files older than this against the newest one seen. A century skips none.
+MAX_FILE_AGE = "36500d"
+
 
 def delta_path(root: str, batch_id: int) -> str:
     return os.path.join(root, "deltas", f"batch_id={batch_id}")
