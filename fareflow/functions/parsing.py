@@ -22,10 +22,10 @@ INT_FIELDS = {DRIVER_ID: ("driver_id", "bigint"), PICKUP: ("pickup_zone", "int")
               DURATION: ("duration_min", "int")}
 DECIMAL_FIELDS = {TIP: "tip", TOTAL: "total_amount"}
 
-INTEGER_RE = r"^-?[0-9]+$"
-DECIMAL_RE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DMY_DATE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+INTEGER_RE = r"^-?[0-9]+\z"
+DECIMAL_RE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DMY_DATE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def strip_cr(line: Column) -> Column:
@@ -50,6 +50,12 @@ def clean_field(field: Column) -> Column:
     return F.when(v != "", v)
 
 
+def number_field(field: Column) -> Column:
+    """Unquoted field text, then trimmed; an empty field is null."""
+    v = F.trim(unquote(field))
+    return F.when(v != "", v)
+
+
 def raw_field(field: Column) -> Column:
     """Unquoted field text, spaces kept; an empty field is null."""
     v = unquote(field)

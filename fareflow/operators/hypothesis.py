@@ -48,7 +48,7 @@ def spearman_sums(df: DataFrame, x: str, y: str, groups: list[str] | None = None
     dy = F.col("_ry") - centre
     w = F.col("_w")
     return j.groupBy(*groups).agg(
-        F.sum(w).alias("n"), F.sum(w * dx * dy).alias("sxy"),
+        F.coalesce(F.sum(w), F.lit(0)).alias("n"), F.sum(w * dx * dy).alias("sxy"),
         F.sum(w * dx * dx).alias("sxx"), F.sum(w * dy * dy).alias("syy"))
 
 
@@ -152,8 +152,11 @@ def shapiro_sums(df: DataFrame, x: str, groups: list[str] | None = None,
 
 def shapiro_from_sums(n: int, mean: float, x1: float, x2: float, xn1: float, xn: float,
                       ss: float, smx: float, s: float):
-    """W and Royston's p-value from a group's sums; (None, None) when undefined."""
-    if n is None or n < 3 or not ss or ss <= 0:
+    """W and Royston's p-value from a group's sums; (None, None) when undefined.
+
+    Equal values are told by their extremes, because rounding can leave them a tiny ``ss``.
+    """
+    if n is None or n < 3 or x1 == xn or not ss or ss <= 0:
         return None, None
     c1, c2, cn1, cn = x1 - mean, x2 - mean, xn1 - mean, xn - mean
     if n == 3:
@@ -211,11 +214,14 @@ def _finish_shapiro(groups: list[str]):
 
 def shapiro_wilk_test(df: DataFrame, x: str, groups: list[str] | None = None,
                       n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Shapiro-Wilk W (Royston 1992) and p-value of ``x`` per group."""
+    """Shapiro-Wilk W (Royston 1992) and p-value of ``x`` per group.
+
+    Null results when a group has fewer than 3 values or only equal ones.
+    """
     groups = list(groups or [])
     sums = shapiro_sums(df, x, groups, n_buckets).withColumn("mean_", F.lit(0.0))
     schema_groups = [f"{g} {sums.schema[g].dataType.simpleString()}" for g in groups]
     schema = ", ".join(schema_groups + ["n bigint", "statistic double", "p_value double",
                                         "is_normal boolean", "p_reliable boolean"])
-    ordered = sums.select(*groups, "n", "mean_", "x1", "x2", "xn1", "xn", "ss", "smx", "s")
+    ordered = sums.select(*groups, F.coalesce("n", F.lit(0)).alias("n"), "mean_", "x1", "x2", "xn1", "xn", "ss", "smx", "s")
     return ordered.mapInPandas(_finish_shapiro(groups), schema)

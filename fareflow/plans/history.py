@@ -92,7 +92,7 @@ DEFAULT_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 def _as_of_literal(as_of: dt.datetime):
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    return F.timestamp_seconds(F.lit(int(as_of.timestamp())))
+    return F.timestamp_micros(F.lit((as_of - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)))
 
 
 def trip_state_as_of(spark: SparkSession, folder: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions import parsing as P
 from fareflow.functions.calendar import year_month
-from fareflow.functions.cleaning import norm_gender, norm_pickup_time
+from fareflow.functions.cleaning import GENDERS
 from fareflow.operators.latest import latest_per_key
 from fareflow.sources import tables
 
@@ -47,15 +47,15 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     """Permissive typed read: missing fields null, extra fields ignored, bad values null."""
     d = data_lines(lines)
     cols = [F.col("file_name"), F.col("line_no"),
-            P.parse_integer(P.clean_field(_field(P.TRIP_ID)), "bigint").alias("trip_id")]
+            P.parse_integer(P.number_field(_field(P.TRIP_ID)), "bigint").alias("trip_id")]
     for i in range(1, P.N_FIELDS):
         if i in P.INT_FIELDS:
             name, typ = P.INT_FIELDS[i]
-            cols.append(P.parse_integer(P.clean_field(_field(i)), typ).alias(name))
+            cols.append(P.parse_integer(P.number_field(_field(i)), typ).alias(name))
         elif i in P.DECIMAL_FIELDS:
-            cols.append(P.parse_decimal(P.clean_field(_field(i))).alias(P.DECIMAL_FIELDS[i]))
+            cols.append(P.parse_decimal(P.number_field(_field(i))).alias(P.DECIMAL_FIELDS[i]))
         elif i == P.DATE:
-            cols.append(P.parse_date(P.clean_field(_field(i))).alias("trip_date"))
+            cols.append(P.parse_date(P.raw_field(_field(i))).alias("trip_date"))
         elif i == P.GENDER:
             cols.append(P.raw_field(_field(i)).alias("gender"))
         elif i == P.TIME:
@@ -81,8 +81,8 @@ def _checked(lines: DataFrame) -> DataFrame:
     c = {i: F.col(f"_c{i}") for i in range(P.N_FIELDS)}
     typed_cols = {"trip_id": P.parse_integer(c[P.TRIP_ID], "bigint"),
                   "trip_date": P.parse_date(c[P.DATE]),
-                  "gender": norm_gender(c[P.GENDER]),
-                  "pickup_time": norm_pickup_time(c[P.TIME])}
+                  "gender": F.when(F.upper(c[P.GENDER]).isin(*GENDERS), F.upper(c[P.GENDER])),
+                  "pickup_time": F.when(F.lower(c[P.TIME]).isin("day", "night"), F.initcap(c[P.TIME]))}
     for i, (name, typ) in P.INT_FIELDS.items():
         typed_cols[name] = P.parse_integer(c[i], typ)
     for i, name in P.DECIMAL_FIELDS.items():

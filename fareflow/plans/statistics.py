@@ -33,7 +33,8 @@ def spearman_matrix(spark: SparkSession, folder: str, columns: list[str] | None
     """Spearman tests between every pair of measures, each pair over its own complete rows.
 
     All pairs come from one scan: each trip row is exploded into one row per
-    pair, and the pair label is a group of the grouped test.
+    pair, and the pair label is a group of the grouped test. A pair without
+    complete rows has n = 0 and null results.
     """
     cols = columns or MEASURES
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
@@ -42,7 +43,15 @@ def spearman_matrix(spark: SparkSession, folder: str, columns: list[str] | None
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                  F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
         for a, b in pairs])).alias("p")).select("p.*")
-    return spearman_test(long, "a", "b", groups=["col_a", "col_b"])
+    tested = spearman_test(long, "a", "b", groups=["col_a", "col_b"])
+    return (spark.createDataFrame(pairs, "col_a string, col_b string").join(tested, ["col_a", "col_b"], "left")
+            .withColumn("n", F.coalesce("n", F.lit(0).cast("long"))))
+
+
+def _by_probability(q: DataFrame, probs: list[float]) -> DataFrame:
+    """One row per probability with its value from the array ``_q``; null if there were no values."""
+    return q.select("_q", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("_i", "p")).select(
+        "p", F.get("_q", F.col("_i")).alias("value"))
 
 
 def fare_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
@@ -50,9 +59,7 @@ def fare_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 1000
     t = tables.trips(spark, folder).where(F.col("total_amount").isNotNull()
                                           & ~F.isnan("total_amount"))
     q = t.agg(F.percentile_approx("total_amount", QUANTILE_PROBS, accuracy).alias("_q"))
-    return q.select(F.posexplode(F.arrays_zip(
-        F.array(*[F.lit(p) for p in QUANTILE_PROBS]).alias("p"), F.col("_q").alias("value")))) \
-        .select(F.col("col.p").alias("p"), F.col("col.value").alias("value"))
+    return _by_probability(q, QUANTILE_PROBS)
 
 
 def driver_revenue_deciles_approx(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
@@ -61,9 +68,7 @@ def driver_revenue_deciles_approx(spark: SparkSession, folder: str, accuracy: in
                                           & F.col("total_amount").isNotNull())
     per_driver = t.groupBy("driver_id").agg(F.sum("total_amount").alias("revenue"))
     q = per_driver.agg(F.percentile_approx("revenue", DECILE_PROBS, accuracy).alias("_q"))
-    return q.select(F.posexplode(F.arrays_zip(
-        F.array(*[F.lit(p) for p in DECILE_PROBS]).alias("p"), F.col("_q").alias("value")))) \
-        .select(F.col("col.p").alias("p"), F.col("col.value").alias("value"))
+    return _by_probability(q, DECILE_PROBS)
 
 
 def distinct_drivers_per_zone_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:

@@ -32,13 +32,13 @@ def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
     for i, (header, name) in enumerate(CSV_COLUMNS):
         text = F.col(header)
         if i in P.INT_FIELDS:
-            cols.append(P.parse_integer(P.clean_field(text), P.INT_FIELDS[i][1]).alias(name))
+            cols.append(P.parse_integer(P.number_field(text), P.INT_FIELDS[i][1]).alias(name))
         elif i == P.TRIP_ID:
-            cols.append(P.parse_integer(P.clean_field(text), "bigint").alias(name))
+            cols.append(P.parse_integer(P.number_field(text), "bigint").alias(name))
         elif i in P.DECIMAL_FIELDS:
-            cols.append(P.parse_decimal(P.clean_field(text)).alias(name))
+            cols.append(P.parse_decimal(P.number_field(text)).alias(name))
         elif i == P.DATE:
-            cols.append(P.parse_date(P.clean_field(text)).alias(name))
+            cols.append(P.parse_date(P.raw_field(text)).alias(name))
         else:
             cols.append(P.raw_field(text).alias(name))
     return raw.select(*cols)

@@ -63,6 +63,19 @@ def test_degenerate_inputs_give_nulls(spark):
         assert r.statistic is None and r.p_value is None
 
 
+def test_no_values_and_constant_groups(spark, tmp_path, sf_small):
+    none = spark.createDataFrame([(None, 1.0)], "x double, y double")
+    assert tuple(shapiro_wilk_test(none, "x").first()) == (0, None, None, None, None)
+    assert tuple(spearman_test(none, "x", "y").first()) == (0, None, None, None)
+    rows = [(1, 17.3)] * 7 + [(2, v) for v in (3.1, 4.7, 5.2, 9.9)]
+    out = {r.g: r for r in shapiro_wilk_test(spark.createDataFrame(rows, "g int, x double"), "x", ["g"]).collect()}
+    assert tuple(out[1]) == (1, 7, None, None, None, None) and out[2].statistic is not None
+    spark.read.parquet(table_path(sf_small, "cab_trips")).limit(0).write.parquet(table_path(str(tmp_path), "cab_trips"))
+    assert [(r.n, r.statistic) for r in st.spearman_matrix(spark, str(tmp_path)).collect()] == [(0, None)] * 6
+    quantiles = st.fare_quantiles_approx(spark, str(tmp_path)).collect()
+    assert [(r.p, r.value) for r in quantiles] == [(p, None) for p in st.QUANTILE_PROBS]
+
+
 def test_small_n_and_ties(spark):
     rows = [(1.0,), (2.0,), (2.0,), (5.0,)]
     df = spark.createDataFrame(rows, "x double")
