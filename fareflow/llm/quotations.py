@@ -61,15 +61,15 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         F.min("message_id").alias("original")), "originals")
     replies = (parsed.select("message_id", F.posexplode("quoted").alias("rank", "key")).join(originals, ["rank", "key"])
                .where("original < message_id").groupBy("message_id").agg(F.min_by("original", "rank").alias("reply_to")))
-    chain = stored(parsed.select("message_id").join(replies, "message_id", "left").select(
-        "message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("top"),
-        F.col("reply_to").isNotNull().cast("long").alias("depth")), "replies")
-    while True:
-        above = chain.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        if not chain.join(above, "top", "left_semi").limit(1).count():
-            break
-        chain = stored(chain.join(above, "top", "left").select(
-            "message_id", "reply_to", F.when(F.col("depth") > 0, F.coalesce("next", "top")).otherwise(F.col("top")).alias("top"),
-            F.when(F.col("depth") > 0, F.col("depth") + F.coalesce("more", F.lit(0))).otherwise(0).cast("long").alias("depth")), "chains")
-    return parsed.select("message_id", "text").join(chain, "message_id").select(
-        F.col("top").alias("conversation_id"), "depth", "message_id", "reply_to", "text")
+    rising = stored(replies.select("message_id", "reply_to", F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth")), "replies")
+    settled = rising.limit(0)
+    # Each round doubles the reach of replies that have not met their conversation's first message; the others rest.
+    while not rising.isEmpty():
+        above = settled.union(rising).select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        risen = stored(rising.join(above, "top").select(
+            "message_id", "reply_to", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth")), "risen")
+        settled = settled.union(stored(rising.join(risen, "message_id", "left_anti"), "settled"))
+        rising = risen
+    return parsed.select("message_id", "text").join(settled, "message_id", "left").select(
+        F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).cast("long").alias("depth"),
+        "message_id", "reply_to", "text")

@@ -116,6 +116,13 @@ def test_quotes_link_replies(spark):
     assert out[3].text == "Where?" and out[3].reply_to == 2
 
 
+def test_long_chains_of_replies_keep_their_order(spark):
+    # Mail made up for the test: each message quotes the one before it, in two threads of unlike length.
+    mail = [(100 * t + i, f"note {t} {i}" + (f"\n> note {t} {i - 1}" if i else "")) for t, n in ((1, 37), (2, 3)) for i in range(n)]
+    out = link_quotations(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert sorted((r.message_id, r.conversation_id, r.depth) for r in out) == [(m, m // 100 * 100, m % 100) for m, _ in mail]
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
