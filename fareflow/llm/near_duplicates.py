@@ -16,22 +16,26 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.components import components
 from fareflow.llm.storage import documents, stored
-from fareflow.llm.superminhash import BANDS, band_keys, set_keys, shingle_sets, signatures
+from fareflow.llm.superminhash import band_keys, band_places, set_keys, shingle_sets, signatures
 from fareflow.llm.words import text_chunks
 
-MIN_PERCENT = 85
+MIN_PERCENT = 80
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for low, texts in text_chunks(batch.column("text")):
-            shingles, bounds = shingle_sets(texts)
-            bands = band_keys(signatures(shingles, bounds)).reshape(-1).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).slice(low, len(texts)) for c in ("doc_id", "text_hash")), pa.array(np.diff(bounds)),
-                 pa.array(set_keys(shingles, bounds).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(bands))],
-                ["doc_id", "text_hash", "n_shingles", "node", "bands"])
+def _sign(places: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, texts in text_chunks(batch.column("text")):
+                shingles, bounds = shingle_sets(texts)
+                bands = band_keys(signatures(shingles, bounds), places)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(low, len(texts)) for c in ("doc_id", "text_hash")), pa.array(np.diff(bounds)),
+                     pa.array(set_keys(shingles, bounds).view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * bands.shape[1], pa.int32()),
+                                              pa.array(bands.reshape(-1).view(np.int64)))],
+                    ["doc_id", "text_hash", "n_shingles", "node", "bands"])
+
+    return sign
 
 
 def _confirm(min_percent: int):
@@ -84,7 +88,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     that could join two components is missed.
     """
     signed = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        _sign, "doc_id long, text_hash long, n_shingles long, node long, bands array<long>"), "signatures")
+        _sign(band_places(min_percent)), "doc_id long, text_hash long, n_shingles long, node long, bands array<long>"), "signatures")
     sets = signed.where("n_shingles > 0")
     nodes = stored(sets.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "nodes")
     banded = sets.join(nodes, ["node", "n_shingles", "doc_id"], "left_semi").select(
@@ -131,9 +135,9 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
                     "text_hash", "group"))
 
 
-def one_per_group(docs: DataFrame) -> DataFrame:
+def one_per_group(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Keep one row of each group of near copies, the one with the smallest doc_id, and all texts without words."""
-    groups = near_duplicates(docs).where("group IS NOT NULL").groupBy("group").agg(
+    groups = near_duplicates(docs, min_percent).where("group IS NOT NULL").groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
     first = stored(groups.select(F.col("first.doc_id").alias("_doc_id"), F.col("first.text_hash").alias("_hash")), "survivors")
     wordless = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
@@ -146,5 +150,5 @@ def one_per_group(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group all documents by near-equal text."""
-    return near_duplicates(documents(spark, folder))
+    """Group all documents whose texts share at least 85% of their shingles."""
+    return near_duplicates(documents(spark, folder), 85)

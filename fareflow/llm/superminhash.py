@@ -16,9 +16,8 @@ from fareflow.llm.words import BASE, hash_words, mix, split_words
 
 SHINGLE = 5
 PLACES = 256
-# Two texts with similarity s share a band with probability s**7, and at least one of
-# 36 bands with 0.999999 at s = 0.85, 0.25 at s = 0.5 and 0.008 at s = 0.3.
-BANDS, BAND_PLACES = 36, 7
+# Largest chance that two texts just similar enough share no band.
+MISS = 5e-6
 SLICE = 16_384
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -73,10 +72,19 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """BANDS keys per signature. Keys of different bands do not meet."""
-    bands = signature[:, :BANDS * BAND_PLACES].reshape(-1, BANDS, BAND_PLACES)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
-    for k in range(BAND_PLACES):
+def band_places(min_percent: int) -> int:
+    """Places per band: as many as still let texts with this similarity meet in some band.
+
+    Two texts with similarity s share a band of n places with probability s**n.
+    """
+    return max([n for n in range(1, PLACES + 1) if (1 - (min_percent / 100) ** n) ** (PLACES // n) <= MISS], default=1)
+
+
+def band_keys(signature: np.ndarray, places: int) -> np.ndarray:
+    """A key for every run of ``places`` values of each signature. Keys of different bands do not meet."""
+    n_bands = PLACES // places
+    bands = signature[:, :n_bands * places].reshape(-1, n_bands, places)
+    keys = np.broadcast_to(np.arange(1, n_bands + 1, dtype=np.uint64), bands.shape[:2])
+    for k in range(places):
         keys = mix(keys * np.uint64(BASE) + bands[:, :, k])
     return keys

@@ -41,6 +41,13 @@ def test_near_copies_share_a_component(docs):
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 4, 5, 6, 7, 8]
 
 
+def test_near_copies_count_from_four_fifths(spark):
+    # The last 10 of 100 words differ: 86 of 106 shingles are common, 81%.
+    rows = spark.createDataFrame([(1, " ".join(WORDS)), (2, " ".join(WORDS[:90] + [f"v{i}" for i in range(10)]))], "doc_id long, text string")
+    assert [r.doc_id for r in one_per_group(rows).collect()] == [1]
+    assert one_per_group(rows, 85).count() == 2
+
+
 def test_shards_are_contiguous_and_even(spark):
     rows = spark.range(1000).select("id", (F.col("id") % 7 + 1).alias("size"))
     out = shard_by_bytes(rows, 5, "size", ["id"]).toPandas()
