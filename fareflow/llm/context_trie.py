@@ -55,10 +55,10 @@ def text_grams(words: Words, low: int, high: int) -> tuple[np.ndarray, np.ndarra
 
 
 class Trie:
-    """Context counts by order, ready to score grams. Built from kept (gram, count) arrays per order.
+    """Context counts by order, ready to score grams. Built from (gram, count) arrays per order.
 
-    ``counts[k]`` holds sorted grams of k context bytes and a symbol. Whatever
-    was kept for a long context must be kept for its shorter ones.
+    ``counts[k]`` holds sorted grams of k context bytes and a symbol. If it has
+    one gram of a context, it must have all of them, and so must the shorter contexts.
     """
 
     def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
@@ -66,10 +66,9 @@ class Trie:
         self.contexts = []
         for k, (grams, n) in enumerate(counts):
             context, at = np.unique(grams >> np.uint64(8), return_index=True)
-            kept = np.add.reduceat(n, at) if len(n) else n
+            seen = np.add.reduceat(n, at) if len(n) else n
             kinds = np.diff(np.append(at, len(grams)))
-            seen = np.maximum(self.find(k - 1, context, kept), kept) if k else kept
-            escape = DISCOUNT * kinds + seen - kept
+            escape = DISCOUNT * kinds
             entry = [context, np.log10(seen), np.log10(escape / seen)]
             if k:
                 shorter = np.add.reduceat(self.find(k - 1, tail(grams, k), n), at) if len(n) else n
@@ -81,22 +80,6 @@ class Trie:
             self.contexts.append(entry)
             totals = context, seen, escape
         self.uniform = -np.log10(max(1, 256 - len(counts[0][0])))
-        grams, n = counts[ORDER]
-        full = self.walk(grams)
-        bits = max(4, int(2 * len(grams)).bit_length())
-        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
-        self.keys, self.values = np.full(1 << bits, UNUSED), np.zeros(1 << bits, np.float32)
-        slot, left = self.slot(grams), np.arange(len(grams))
-        while len(left):
-            free = left[self.keys[slot[left]] == UNUSED]
-            self.keys[slot[free]] = grams[free]
-            done = self.keys[slot[left]] == grams[left]
-            self.values[slot[left[done]]] = full[left[done]]
-            left = left[~done]
-            slot[left] = (slot[left] + 1) & self.last
-
-    def slot(self, grams: np.ndarray) -> np.ndarray:
-        return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
 
     def find(self, order: int, grams: np.ndarray, missing) -> np.ndarray:
         """Counts of grams of one order, or ``missing``."""
@@ -106,25 +89,6 @@ class Trie:
         at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
         return np.where(keys[at] == grams, n[at], missing)
 
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's symbol after its context."""
-        slot = self.slot(grams)
-        found = self.keys[slot]
-        out = self.values[slot]
-        left = np.flatnonzero(found != grams)
-        lost = [left[found[left] == UNUSED]]
-        left = left[found[left] != UNUSED]
-        while len(left):
-            slot[left] = (slot[left] + 1) & self.last
-            found = self.keys[slot[left]]
-            out[left] = self.values[slot[left]]
-            lost.append(left[found == UNUSED])
-            left = left[(found != grams[left]) & (found != UNUSED)]
-        lost = np.concatenate(lost)
-        rare, back = np.unique(grams[lost], return_inverse=True)
-        out[lost] = self.walk(rare)[back]
-        return out
-
     def walk(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probabilities by descending from the longest known context of each gram."""
         out = np.full(len(grams), np.nan)
@@ -150,3 +114,36 @@ class Trie:
         missed = np.isnan(out)
         out[missed] = spent[missed] + self.uniform
         return out
+
+
+class ScoreTable:
+    """Scores of distinct grams in a hash table."""
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray):
+        bits = max(4, int(2 * len(grams)).bit_length())
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.values = np.full(1 << bits, UNUSED), np.full(1 << bits, np.nan, np.float32)
+        slot, left = self.slot(grams), np.arange(len(grams))
+        while len(left):
+            free = left[self.keys[slot[left]] == UNUSED]
+            self.keys[slot[free]] = grams[free]
+            done = self.keys[slot[left]] == grams[left]
+            self.values[slot[left[done]]] = scores[left[done]]
+            left = left[~done]
+            slot[left] = (slot[left] + 1) & self.last
+
+    def slot(self, grams: np.ndarray) -> np.ndarray:
+        return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def score(self, grams: np.ndarray) -> np.ndarray:
+        """The score of each gram, NaN where the table has none."""
+        slot = self.slot(grams)
+        found = self.keys[slot]
+        out = self.values[slot]
+        left = np.flatnonzero((found != grams) & (found != UNUSED))
+        while len(left):
+            slot[left] = (slot[left] + 1) & self.last
+            found = self.keys[slot[left]]
+            out[left] = self.values[slot[left]]
+            left = left[(found != grams[left]) & (found != UNUSED)]
+        return out

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fareflow.llm import scoring
 from fareflow.llm.byte_shards import shard_by_bytes
 from fareflow.llm.kd_search import largest_products
 from fareflow.llm.learned_partitions import nearest
@@ -115,6 +116,16 @@ def test_archive_round_trip(spark):
     assert out[4].payload_bytes == 0
 
 
+def test_rare_contexts_keep_their_probability(spark, monkeypatch):
+    # The same texts score alike whether grams are held in memory or joined.
+    rows = spark.createDataFrame([(i, f"common words {WORDS[i]} zebra" if i % 3 else "quartz vow") for i in range(60)], "doc_id long, text string")
+    found = []
+    for share in (0, 0.01, 1):
+        monkeypatch.setattr(scoring, "GRAM_SHARE", share)
+        found.append([r.score for r in score_documents(rows, F.col("doc_id") > 50).orderBy("doc_id").collect()])
+    assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
+
+
 def test_quotes_link_replies(spark):
     # Mail made up for the test.
     mail = [(1, "Shall we meet?"), (2, "Yes.\n> Shall we  meet?"), (3, "Where?\n> Yes.\n> > shall we meet?"), (4, None), (5, "> unknown")]
