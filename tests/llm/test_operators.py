@@ -134,6 +134,14 @@ def test_quotes_link_replies(spark):
     assert out[3].text == "Where?" and out[3].reply_to == 2
 
 
+def test_trimmed_and_deeper_quotes_link_replies(spark):
+    # Mail made up for the test: 3 quotes one paragraph of 1; 4 answers a message that is not there, which quoted 3.
+    mail = [(1, "Thanks.\n\nThe boat leaves\nat nine.\n\nBring a coat."), (2, "Thanks."), (3, "From where?\n> The boat leaves at nine."),
+            (4, "Good.\n> From the old pier.\n> > From where?\n> > > The boat leaves at nine."), (5, "I will.\n> Thanks.\n>\n> Bring a coat.")]
+    out = link_quotations(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert sorted((r.message_id, r.conversation_id, r.reply_to) for r in out) == [(1, 1, None), (2, 2, None), (3, 1, 1), (4, 1, 3), (5, 1, 1)]
+
+
 def test_long_chains_of_replies_keep_their_order(spark):
     # Mail made up for the test: each message quotes the one before it, in two threads of unlike length.
     mail = [(100 * t + i, f"note {t} {i}" + (f"\n> note {t} {i - 1}" if i else "")) for t, n in ((1, 37), (2, 3)) for i in range(n)]
