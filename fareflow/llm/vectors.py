@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1024
 
 
-def finite_vectors(rows: DataFrame) -> DataFrame:
-    """vec_id, embedding (doubles) and length of rows whose vector has finite components only."""
+def finite_vectors(rows: DataFrame, *kept: str) -> DataFrame:
+    """vec_id, embedding (doubles), length and ``kept`` columns of rows whose vector has finite components only."""
     return (rows.where("embedding IS NOT NULL AND size(embedding) > 0 AND vec_id IS NOT NULL")
-            .select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+            .select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), *kept)
             .where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
             .withColumn("length", F.size("embedding")))
 
