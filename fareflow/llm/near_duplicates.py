@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareflow.llm.components import components
+from fareflow.llm.set_links import document_groups, key_members, linked_nodes, meetings, node_texts, representatives
 from fareflow.llm.storage import documents, stored
-from fareflow.llm.superminhash import band_keys, band_places, set_keys, shingle_sets, signatures
+from fareflow.llm.superminhash import SHINGLE, band_keys, band_places, set_keys, shingle_sets, signatures
 from fareflow.llm.words import text_chunks
 
 MIN_PERCENT = 80
@@ -38,36 +38,6 @@ def _sign(places: int):
     return sign
 
 
-def _confirm(min_percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(c).to_numpy() for c in ("a", "b"))
-            for low, left in text_chunks(batch.column("text_a")):
-                for more, right in text_chunks(batch.column("text_b").slice(low, len(left))):
-                    at = low + more
-                    sets = [shingle_sets(t) for t in (left.slice(more, len(right)), right)]
-                    keys = [set_keys(*s).view(np.int64) for s in sets]
-                    kept = np.zeros(len(right), bool)
-                    for i in range(len(right)):
-                        x, y = (s[bounds[i]:bounds[i + 1]] for s, bounds in sets)
-                        both = len(np.intersect1d(x, y, assume_unique=True))
-                        kept[i] = 100 * both >= min_percent * (len(x) + len(y) - both)
-                    own = (keys[0] == a[at:at + len(right)]) & (keys[1] == b[at:at + len(right)])
-                    kept &= own
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(a[at:at + len(right)][kept]), pa.array(b[at:at + len(right)][kept])], ["a", "b"])
-
-    return confirm
-
-
-def _labelled(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs whose nodes are not in one component yet."""
-    for side in ("a", "b"):
-        pairs = (pairs.join(labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}")), side, "left")
-                 .withColumn(f"label_{side}", F.coalesce(f"label_{side}", side)))
-    return pairs.where("label_a <> label_b").select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Find each document's group of near copies.
 
@@ -82,57 +52,22 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
         texts have no shingles and no links. Rows that repeat a doc_id are judged
         by their own texts. A null doc_id is never ``kept``.
 
-    Within a band, each node is first compared with one leader. That joins large
-    groups at a cost of one comparison per node. Only nodes of a band that are
-    still in different components are then compared with each other, so no link
-    that could join two components is missed.
+    Texts that share a band are candidates. Pairs are left uncompared only if they
+    are in one component already or cannot be similar enough.
     """
     signed = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         _sign(band_places(min_percent)), "doc_id long, text_hash long, n_shingles long, node long, bands array<long>"), "signatures")
-    sets = signed.where("n_shingles > 0")
-    nodes = stored(sets.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "nodes")
-    banded = sets.join(nodes, ["node", "n_shingles", "doc_id"], "left_semi").select(
-        F.explode("bands").alias("band"), F.struct("node", "n_shingles").alias("item")).distinct()
-    buckets = stored(banded, "bands")
-    leaders = stored(buckets.groupBy("band").agg(F.min("item").alias("leader"), F.count("*").alias("n"))
-                     .where("n > 1").drop("n"), "leaders")
-    shared = stored(buckets.join(leaders, "band"), "shared-bands")
-
-    near_size = (f"100 * least(item.n_shingles, leader.n_shingles) >= {min_percent} * greatest(item.n_shingles, leader.n_shingles)")
-    texts = stored(
-        shared.select("item.node").distinct().join(nodes, "node").select("node", "doc_id")
-        .join(docs.select("doc_id", "text"), "doc_id").select("node", "text"), "candidate-texts")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        sides = pairs.distinct()
-        for side in ("a", "b"):
-            sides = sides.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
-        return stored(sides.mapInArrow(_confirm(min_percent), "a long, b long"), "confirmed")
-
-    led = shared.where(f"item.node <> leader.node AND {near_size}").select(
-        F.col("item.node").alias("a"), F.col("leader.node").alias("b"))
-    links = confirmed(led.groupBy("a").agg(F.min("b").alias("b")))
-    labels = components(links)
-    links = links.union(confirmed(_labelled(led.distinct(), labels)))
-    labels = components(links)
-
-    named = shared.select("band", "item", F.col("item.node").alias("node")).join(labels, "node", "left").select(
-        "band", "item", F.coalesce("label", "node").alias("label"))
-    split = named.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    apart = stored(named.join(split.select("band"), "band"), "split-bands")
-    rest = (apart.toDF("band", "item", "label_a").join(apart.toDF("band", "leader", "label_b"), "band")
-            .where(f"label_a < label_b AND {near_size}")
-            .select(F.col("item.node").alias("a"), F.col("leader.node").alias("b")))
-    labels = components(links.union(confirmed(rest)))
-
-    grouped = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    smallest = stored(grouped.groupBy("label").agg(F.min("doc_id").alias("component_id")), "components")
-    named = stored(grouped.join(smallest, "label").select("node", "component_id", F.col("label").alias("group")), "node-components")
-    return (signed.drop("bands").withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
-            .join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-                    F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(False)).alias("kept"),
-                    "text_hash", "group"))
+    nodes = stored(representatives(signed), "nodes")
+    same_row = [F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("doc_id", "text_hash", "node")]
+    banded = signed.alias("s").join(nodes.alias("r"), same_row, "left_semi").select(F.explode("bands").alias("key"), "node")
+    shared = stored(meetings(banded), "shared-bands")
+
+    members = key_members(shared)
+    texts = stored(node_texts(docs, nodes.join(members.select("node").distinct(), "node")).dropDuplicates(["node"]), "candidate-texts")
+    labels = linked_nodes(members, nodes, texts, min_percent, SHINGLE)
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    return document_groups(signed, nodes, labels).select(
+        "doc_id", "n_shingles", "component_id", kept.alias("kept"), "text_hash", "group")
 
 
 def one_per_group(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:

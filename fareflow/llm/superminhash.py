@@ -22,21 +22,21 @@ SLICE = 16_384
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, sorted within the text, and the n + 1 bounds of the texts.
 
-    A text of one to four words has one shingle, all its words. A text without words has none.
+    A shingle is ``width`` words. A text with fewer words has one shingle, all its words; a text without words has none.
     """
     words = split_words(texts)
     hashes = hash_words(words)
     parts, sizes = [], np.zeros(len(texts) + 1, np.int64)
     for i in range(len(texts)):
         own = hashes[words.first[i]:words.first[i + 1]]
-        width = min(SHINGLE, len(own))
-        if width:
-            sums = np.full(len(own) - width + 1, width, np.uint64)
-            for k in range(width):
-                sums = sums * np.uint64(BASE) + own[k:len(own) - width + 1 + k]
+        size = min(width, len(own))
+        if size:
+            sums = np.full(len(own) - size + 1, size, np.uint64)
+            for k in range(size):
+                sums = sums * np.uint64(BASE) + own[k:len(own) - size + 1 + k]
             parts.append(np.unique(mix(sums)))
             sizes[i + 1] = len(parts[-1])
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64), np.cumsum(sizes)
