@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions import calendar as cal
 from fareflow.operators.latest import apply_fixes, latest_per_key
+from fareflow.operators.months import replace_months
 from fareflow.sources import tables
 
 # Ordering used to choose among deliveries of one trip: latest record first,
@@ -27,17 +28,9 @@ def trip_history_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return latest_deliveries(tables.trips(spark, folder), count_as="n_copies")
 
 
-def write_deduplicated(spark: SparkSession, folder: str, out_path: str, files_per_month: int = 8) -> None:
-    """Write the deduplicated trip table, partitioned by trip month ('yyyy-MM').
-
-    Rows are shuffled by (month, hash of trip_id modulo ``files_per_month``) so
-    that no month is written by a single task.
-    """
-    salt = F.pmod(F.xxhash64("trip_id"), F.lit(files_per_month))
-    (trip_history_dedup(spark, folder)
-     .withColumn("trip_month", cal.year_month("trip_date"))
-     .repartition("trip_month", salt)
-     .write.mode("overwrite").partitionBy("trip_month").parquet(out_path))
+def write_deduplicated(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Write the deduplicated trip table, partitioned by trip month ('yyyy-MM')."""
+    replace_months(trip_history_dedup(spark, folder), out_path)
 
 
 _LATEST_ROW_SQL = """

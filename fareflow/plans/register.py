@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.functions.calendar import year_month
 from fareflow.functions.cleaning import norm_gender, norm_licence, norm_status, tidy_name
 from fareflow.operators.joins import bounded_broadcast
+from fareflow.operators.months import replace_months
 from fareflow.sources import tables
 
 
@@ -69,16 +69,6 @@ LEFT JOIN cab_zones z ON z.zone_id = t.pickup_zone
 """
 
 
-def write_trip_enriched(spark: SparkSession, folder: str, out_path: str,
-                        files_per_month: int = 8) -> None:
-    """Write the enriched trips partitioned by trip month ('yyyy-MM'; null dates in their own folder).
-
-    Rows are shuffled by (month, hash of trip_id modulo ``files_per_month``), so
-    each month is written by several tasks instead of one, and each task
-    writes to few month folders.
-    """
-    salt = F.pmod(F.xxhash64("trip_id"), F.lit(files_per_month))
-    (trip_enriched(spark, folder)
-     .withColumn("trip_month", year_month("trip_date"))
-     .repartition("trip_month", salt)
-     .write.mode("overwrite").partitionBy("trip_month").parquet(out_path))
+def write_trip_enriched(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Write the enriched trips partitioned by trip month ('yyyy-MM'; null dates in their own folder)."""
+    replace_months(trip_enriched(spark, folder), out_path)
