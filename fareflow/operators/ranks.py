@@ -73,3 +73,21 @@ def mid_ranks(df: DataFrame, value: str, groups: list[str] | None = None,
     vp = value_positions(df, value, groups, n_buckets)
     return vp.select(*(groups or []), value,
                      (F.col("start") + (F.col("cnt") + 1) / 2.0).alias("rank"), "n")
+
+
+def running_sums(values: DataFrame, value: str, sums: list[str], groups: list[str], bucket_rows: int = 100_000) -> DataFrame:
+    """Replace each column of ``sums`` by its running total over the values up to and including each row's.
+
+    Args:
+        values: One row per (groups, value), without null values.
+        bucket_rows: About as many values are ordered by one task.
+    """
+    n_buckets = 1 + values.count() // bucket_rows
+    bounds = sorted(set(values.approxQuantile(value, [i / n_buckets for i in range(1, n_buckets)], 0.1 / n_buckets))) if n_buckets > 1 else []
+    placed = values.withColumn("_b", bucket_of(value, bounds))
+    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_all_{c}") for c in sums])
+    starts = totals.select(*groups, "_b", *[F.coalesce(F.sum(f"_all_{c}").over(before), F.lit(0)).alias(f"_start_{c}") for c in sums])
+    within = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.join(starts, [*groups, "_b"]).select(
+        *groups, value, *[(F.col(f"_start_{c}") + F.sum(c).over(within)).alias(c) for c in sums])
