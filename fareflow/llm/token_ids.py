@@ -9,7 +9,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from fareflow.llm.storage import documents
@@ -17,6 +16,8 @@ from fareflow.llm.tree_bpe import TreeEncoder
 from fareflow.llm.words import text_chunks
 
 VOCABULARY = "word_bpe_49k.json"
+# Texts are encoded about this many bytes at a time; a longer text counts alone.
+TEXT_BYTES = 256 << 10
 _encoders: dict[str, TreeEncoder] = {}
 
 
@@ -34,6 +35,15 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def _encoded(batch: pa.RecordBatch, encoder: TreeEncoder) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[str]]]:
+    """A batch in small parts: the part, the bounds of each text's ids, all ids, and the decoded texts."""
+    for low, texts in text_chunks(batch.column("text"), TEXT_BYTES):
+        ids = encoder.encode_batch([t or "" for t in texts.to_pylist()])
+        bounds = np.cumsum([0, *map(len, ids)])
+        flat = np.fromiter((i for own in ids for i in own), np.int32, bounds[-1])
+        yield batch.slice(low, len(texts)), bounds, flat, encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)
+
+
 def encode_texts(rows: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``ids`` and ``decoded``, the text the ids stand for, to every row with a text.
 
@@ -45,12 +55,7 @@ def encode_texts(rows: DataFrame, tokenizer_json: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for low, texts in text_chunks(batch.column("text")):
-                ids = encoder.encode_batch([t or "" for t in texts.to_pylist()])
-                decoded = encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)
-                bounds = np.cumsum([0, *map(len, ids)])
-                flat = np.fromiter((i for own in ids for i in own), np.int32, bounds[-1])
-                part = batch.slice(low, len(texts))
+            for part, bounds, flat, decoded in _encoded(batch, encoder):
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)),
                      pa.array(decoded, pa.string())], [*part.schema.names, "ids", "decoded"])
@@ -60,18 +65,28 @@ def encode_texts(rows: DataFrame, tokenizer_json: str) -> DataFrame:
         *kept.schema.fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
 
 
-def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("ids")
-        flat, bounds = np.asarray(ids.values).astype("<u4"), np.asarray(ids.offsets)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)),
-             pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])], pa.string()),
-             batch.column("decoded_sha256")], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+def token_digests(rows: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Encode and decode every text, and keep only what proves the result.
+
+    Returns doc_id, n_tokens, and SHA-256 digests of the ids (little-endian, 32
+    bits each) and of the decoded text in UTF-8. Ids and texts never leave the task.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(shared.value)
+        for batch in batches:
+            for part, bounds, flat, decoded in _encoded(batch, encoder):
+                flat = flat.astype("<u4")
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)),
+                     pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])], pa.string()),
+                     pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded], pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return rows.select("doc_id", "text").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode and decode all documents; SHA-256 digests stand for the ids (little-endian, 32 bits each) and the text."""
-    encoded = encode_texts(documents(spark, folder).select("doc_id", "text"), read_tokenizer())
-    return encoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256")).mapInArrow(
-        _digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    """Encode and decode all documents; digests stand for the ids and the text."""
+    return token_digests(documents(spark, folder), read_tokenizer())
