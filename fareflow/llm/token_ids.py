@@ -22,7 +22,8 @@ _encoders: dict[str, TreeEncoder] = {}
 
 
 def _encoder(tokenizer_json: str) -> TreeEncoder:
-    """One encoder per Python worker and vocabulary."""
+    """One encoder per Python worker and vocabulary. It keeps to one thread, since Spark runs a task per core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
     if key not in _encoders:
         _encoders[key] = TreeEncoder(tokenizer_json)
@@ -76,13 +77,17 @@ def token_digests(rows: DataFrame, tokenizer_json: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for part, bounds, flat, decoded in _encoded(batch, encoder):
+            # Copies within a batch are encoded once.
+            texts = batch.column("text").fill_null("").dictionary_encode()
+            sizes, ids_digests, text_digests = [], [], []
+            for _, bounds, flat, decoded in _encoded(pa.record_batch([texts.dictionary], ["text"]), encoder):
                 flat = flat.astype("<u4")
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(bounds).astype(np.int64)),
-                     pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])], pa.string()),
-                     pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded], pa.string())],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                sizes += np.diff(bounds).tolist()
+                ids_digests += [hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])]
+                text_digests += [hashlib.sha256(t.encode()).hexdigest() for t in decoded]
+            found = (pa.array(sizes, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(c.take(texts.indices) for c in found)],
+                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return rows.select("doc_id", "text").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 

@@ -10,7 +10,7 @@ from fareflow.llm.token_ids import VOCABULARY, read_tokenizer, token_digests
 
 
 def test_digests_equal_the_library(spark):
-    texts = ["Hello  world", "", None, "ÄÖ 日本\n\tx", "a" * 9000, "word " * 80_000]
+    texts = ["Hello  world", "", None, "ÄÖ 日本\n\tx", "a" * 9000, "word " * 80_000, "Hello  world", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     plain.no_padding()
