@@ -20,17 +20,16 @@ from fareflow.llm.storage import documents, stored
 from fareflow.llm.words import Words, hash_words, split_words, text_chunks
 
 LOG10 = np.log(10)
-# A gram's score or a word's count is held in every task's memory if it makes up at
-# least this share of the training symbols or words: at most 2 million grams and 1 million
-# words, however large the collection. All others are joined.
-GRAM_SHARE = 5e-7
+# Every task holds the scores of about this many grams, the most frequent ones, and the
+# counts of words that make up at least WORD_SHARE of all: at most 1 million. All others are joined.
+HELD_GRAMS = 2_000_000
 WORD_SHARE = 1e-6
 # Grams that agree in this many bytes before the symbol are scored in one task, which
 # holds the counts of shorter contexts as a whole: at most 256**SHARED grams.
 SHARED = 3
 WALK_GRAMS = 1_000_000
 # Texts of about this size look up their rarer grams together.
-CHUNK_BYTES = 256 << 10
+CHUNK_BYTES = 1 << 20
 # How far a document's own earlier words adapt the model: up to OWN_WEIGHT of each
 # word's probability, half of that once OWN_DELAY words have been read.
 OWN_WEIGHT = 0.1
@@ -132,6 +131,15 @@ def score_grams(counts: DataFrame) -> DataFrame:
     return stored(sorted_grams.mapInArrow(_walker(shared), "key long, n long, score float"), "gram-scores")
 
 
+def held_above(grams: DataFrame) -> int:
+    """The count above which about HELD_GRAMS grams lie."""
+    seen = grams.where("n > 0")
+    kinds = seen.count()
+    if kinds <= HELD_GRAMS:
+        return 0
+    return seen.agg(F.percentile_approx("n", 1 - HELD_GRAMS / kinds, 100_000)).first()[0]
+
+
 def earlier_copies(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """How often each word has occurred before in its own text."""
     order = np.lexsort((keys, owner))
@@ -251,8 +259,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     total, kinds = n_words + ends, n_kinds + (ends > 0)
     frequent = _arrays(words.where(F.col("n") >= WORD_SHARE * total))
     grams = score_grams(counts)
-    symbols = grams.agg(F.sum("n")).first()[0] or 0
-    in_memory = (F.col("n") > 0) & (F.col("n") >= GRAM_SHARE * symbols)
+    in_memory = F.col("n") > held_above(grams)
     table = grams.where(in_memory).select("key", "score").toArrow()
     common = ScoreTable(table["key"].to_numpy().view(np.uint64), table["score"].to_numpy())
     model = docs.sparkSession.sparkContext.broadcast((common, *frequent))

@@ -120,8 +120,8 @@ def test_rare_contexts_keep_their_probability(spark, monkeypatch):
     # The same texts score alike whether grams are held in memory or joined.
     rows = spark.createDataFrame([(i, f"common words {WORDS[i]} zebra" if i % 3 else "quartz vow") for i in range(60)], "doc_id long, text string")
     found = []
-    for share in (0, 0.01, 1):
-        monkeypatch.setattr(scoring, "GRAM_SHARE", share)
+    for held in (1_000_000, 20, 0):
+        monkeypatch.setattr(scoring, "HELD_GRAMS", held)
         found.append([r.score for r in score_documents(rows, F.col("doc_id") > 50).orderBy("doc_id").collect()])
     assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
 
