@@ -1,8 +1,10 @@
 """Mix sources to target weights with Sainte-Laguë block quotas.
 
-Each output shard holds the same number of equal-token blocks. Blocks go to
-sources by the highest quotients target / (2k + 1). A source's blocks are then
-taken from its documents in a seeded order, from a seeded start, whole passes first.
+Each output shard holds the same number of equal-token blocks. They go to
+sources by the highest quotients target / (2k + 1), so all shards have the same
+whole quotas. A source's documents stand in a seeded order and are cut into
+blocks. Its blocks are dealt to the shards in another seeded order, again from
+the first once all are used, until every shard has its quota.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from fareflow.llm.storage import documents, stored
 
 WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
-# Blocks per shard for each source; a quota is then within about 0.5% of its target.
-BLOCKS_PER_SOURCE = 200
+SHARDS = 8
+# Blocks in a shard for each source on average; a quota is then within about 0.5% of its target.
+BLOCKS_PER_SOURCE = 500
 
 
 def word_count(text: str) -> Column:
@@ -50,46 +53,71 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
 
 def block_quotas(targets: DataFrame, blocks_per_source: int = BLOCKS_PER_SOURCE) -> DataFrame:
-    """Add ``wanted``: the words each source gives to the mix.
+    """Add ``width``, the words of a block, ``n_blocks``, and ``quota``, the blocks each source gives to all shards.
 
-    Capped sources give every document ``MOST_PASSES`` times, which is their
+    Capped sources are one block, given ``MOST_PASSES`` times, which is their
     target. All others share the blocks of a shard by highest quotients.
     """
     free = targets.where("NOT capped")
-    n_blocks, left = free.agg(F.count("*") * blocks_per_source, F.coalesce(F.sum("target"), F.lit(0.0))).first()
-    seats = F.ceil(F.col("target") * 2 * n_blocks / F.lit(left or 1.0)).cast("int")
+    n_free, left = free.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
+    width = max(1, round(left / (SHARDS * blocks_per_source * max(1, n_free))))
+    in_shard = max(1, round(left / width / SHARDS))
+    seats = F.ceil(F.col("target") * 2 * in_shard / F.lit(left or 1.0)).cast("int")
     quotients = free.select("source", F.explode(F.sequence(F.lit(0), seats)).alias("k"), "target").select(
         "source", (F.col("target") / (2 * F.col("k") + 1)).alias("quotient"))
-    won = (quotients.orderBy(F.desc("quotient"), F.col("source").asc_nulls_last()).limit(n_blocks)
-           .groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("quota")))
-    words = F.round(F.col("quota") * F.lit(left / max(1, n_blocks))).cast("long")
-    return targets.join(won, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
-        "wanted", F.when(F.col("capped"), F.col("target").cast("long")).otherwise(
-            F.least(F.coalesce(words, F.lit(0)), MOST_PASSES * F.col("source_size")))).drop("_source")
+    won = (quotients.orderBy(F.desc("quotient"), F.col("source").asc_nulls_last()).limit(in_shard)
+           .groupBy(F.col("source").alias("_source")).agg((SHARDS * F.count("*")).alias("_won")))
+    cut = targets.withColumn("width", F.when(F.col("capped"), F.greatest("source_size", F.lit(1))).otherwise(F.lit(width)))
+    cut = cut.withColumn("n_blocks", F.greatest(F.lit(1), F.ceil(F.col("source_size") / F.col("width"))))
+    most = MOST_PASSES * F.col("n_blocks")
+    return cut.join(won, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn(
+        "quota", F.when(F.col("capped"), most).otherwise(F.least(F.coalesce("_won", F.lit(0)), most))).drop("_source", "_won")
+
+
+def dealt_blocks(quotas: DataFrame, seed: int = 0) -> DataFrame:
+    """Every block of every source: how often it is in the mix, the shard of its first copy, and the words before it.
+
+    Returns _source, _block, times, shard (null if the block is not in the mix)
+    and words_before, what the source's earlier blocks give to the mix.
+    """
+    blocks = quotas.select("source", "width", "n_blocks", "quota", F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("block"))
+    seeded = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "block"), "block")
+    turn = F.row_number().over(seeded) - 1
+    times = F.greatest(F.lit(0), F.ceil((F.col("quota") - F.col("turn")) / F.col("n_blocks")))
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.withColumn("turn", turn).withColumn("times", times).select(
+        F.col("source").alias("_source"), F.col("block").alias("_block"), "times",
+        F.when(F.col("times") > 0, F.col("turn") % SHARDS).cast("int").alias("shard"),
+        F.coalesce(F.sum(F.col("times") * F.col("width")).over(earlier), F.lit(0)).alias("words_before"))
 
 
 def mix_sources(rows: DataFrame, size: str, by: list[str], seed: int = 0) -> DataFrame:
-    """Add source_size, target and ``taken``, the words of each row in the mix, repeats counted.
+    """Add source_size, target, ``taken`` and ``shard``.
+
+    ``taken`` counts the words of a row in the mix, with repeats. ``shard`` is
+    where the first copy of the row's first block goes, null if that block is left out.
 
     ``rows`` needs source and a long ``size`` without nulls; the ``by`` columns
-    fix the seeded order. A row is taken at most ``MOST_PASSES`` times. Rows of
-    size 0 take 0. At the two edges of a source's last pass a row is taken in part.
+    fix the seeded order. Columns with the names of the results are replaced. A
+    row is taken at most ``MOST_PASSES`` times, and in part where it crosses the
+    edge of a block. Rows of size 0 take 0.
     """
+    rows = rows.drop(*{"source_size", "target", "taken", "shard"} - {size, *by})
     sizes = stored(rows.groupBy("source").agg(F.sum(size).alias("source_size")), "source-sizes")
-    quotas = stored(block_quotas(source_targets(sizes)).withColumnRenamed("source", "_source"), "source-quotas")
-    counted = running_totals(rows, size, by, ["source"], seed)
-    joined = counted.join(quotas, F.col("source").eqNullSafe(F.col("_source")))
-    start = F.pmod(F.xxhash64(F.lit(seed), "_source"), F.greatest("source_size", F.lit(1)))
-    rest = F.expr("wanted % greatest(source_size, 1)")
-    low, high = F.col("size_before"), F.col("size_before") + F.col(size)
-
-    def overlap(begin: Column, end: Column) -> Column:
-        return F.greatest(F.lit(0), F.least(high, end) - F.greatest(low, begin))
-
-    part = overlap(start, start + rest) + overlap(start - F.col("source_size"), start + rest - F.col("source_size"))
-    passes = F.expr("wanted div greatest(source_size, 1)")
-    return joined.withColumn("taken", (passes * F.col(size) + part).cast("long")).select(
-        *rows.columns, "source_size", "target", "taken")
+    quotas = stored(block_quotas(source_targets(sizes)), "source-quotas")
+    blocks = stored(dealt_blocks(quotas, seed), "source-blocks")
+    own = quotas.select(F.col("source").alias("_source"), "source_size", "target", "width", "n_blocks")
+    joined = running_totals(rows, size, by, ["source"], seed).join(
+        own, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    joined = joined.withColumns({"_low": F.col("size_before"), "_high": F.col("size_before") + F.col(size)})
+    for edge in ("_low", "_high"):
+        # The words that the source gives to the mix up to this edge of the row.
+        block = F.least(F.expr(f"{edge} div width"), F.col("n_blocks") - 1)
+        given = F.col("words_before") + F.col("times") * (F.col(edge) - F.col("_block") * F.col("width"))
+        found = joined.join(blocks, F.col("source").eqNullSafe(F.col("_source")) & (block == F.col("_block")))
+        joined = found.withColumns({f"{edge}_given": given, f"{edge}_shard": F.col("shard")}).drop(*blocks.columns)
+    return joined.select(*rows.columns, "source_size", "target", (F.col("_high_given") - F.col("_low_given")).cast("long").alias("taken"),
+                         F.col("_low_shard").alias("shard"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -106,4 +134,4 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     rows = documents(spark, folder).select(
         "doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("text_hash"))
     return mix_sources(rows, "size", ["doc_id", "text_hash"]).select(
-        "doc_id", "size", "source_size", "target", "taken", "source")
+        "doc_id", "size", "source_size", "target", "taken", "source", "shard")
