@@ -1,86 +1,126 @@
 """Apply the operator's correction log to the trip table as fixes are logged.
 
-The starting table (latest delivery per trip) is written once. Each
-micro-batch of fixes is reduced to a mergeable per-trip summary (counts, last
-fix time, cancel flag, latest value of each field as a (fixed_at, fix_id,
-value) maximum), stored under its batch id. Because summaries merge with sum
-and max, the trips a batch touches are re-derived from the base row and all
-summaries so far, whatever the batch boundaries, and upserted with a removal
-flag for cancelled trips. A replayed batch rewrites its own folders only.
+The trip table lies in hash buckets of trip_id. Every trip carries a summary of
+its fixes so far: their number, the last one's time, a cancel flag and the
+latest new value of each field. Summaries merge with sum and max, so the table
+does not depend on how the log is cut into batches.
+
+A batch reads and rewrites only the buckets of the trips it names. It writes
+them to a folder of its own and then records them in the ``versions`` table.
+Readers take each bucket from the last batch recorded there, so there are no
+deltas to merge and an unfinished batch is never seen. A replayed batch starts
+from the same buckets and replaces its own folder. Older versions of a bucket
+are no longer read and may be removed by the storage's retention rules.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from fareflow.operators.latest import FIX_FIELDS, merge_fix_summaries, partial_fix_summary
-from fareflow.streaming.upsert import MAX_FILE_AGE, latest_by_key, read_deltas, write_delta
+from fareflow.operators.latest import FIX_FIELDS, partial_fix_summary
+from fareflow.streaming.aggregates import TRIP_SCHEMA
+from fareflow.streaming.upsert import MAX_FILE_AGE
 
 FIX_SCHEMA = ("fix_id bigint, trip_id bigint, fixed_at timestamp, action string, tip double, "
               "total_amount double, pickup_zone int, dropoff_zone int, reason string")
+SUMMARY_SCHEMA = "n_fixes bigint, last_fixed_at timestamp, _cancelled int, " + ", ".join(
+    f"_new_{c} struct<fixed_at: timestamp, fix_id: bigint, value: {'double' if c in ('tip', 'total_amount') else 'int'}>"
+    for c in FIX_FIELDS)
+VERSIONS = "batch_id bigint, bucket int, n_buckets int"
+TRIPS_PER_BUCKET = 2_000_000
+# The starting table's number among the batches, which count from 0.
+START = -1
 
 
-def write_base(trips_latest: DataFrame, out_root: str) -> None:
-    """Write the starting table unless a previous run already did."""
-    spark = trips_latest.sparkSession
-    path = os.path.join(out_root, "base")
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        trips_latest.write.mode("overwrite").parquet(path)
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64("trip_id"), F.lit(n_buckets)).cast("int")
+
+
+def _write_version(rows: DataFrame, buckets: list[int], n_buckets: int, out_root: str, batch_id: int) -> None:
+    """Write ``rows``, which fill the ``buckets``, and then record these."""
+    (rows.withColumn("bucket", _bucket(n_buckets)).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{out_root}/trips/batch_id={batch_id}"))
+    written = rows.sparkSession.createDataFrame([(batch_id, b, n_buckets) for b in buckets], VERSIONS)
+    written.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/versions/written_by={batch_id}")
 
 
-def _updated_rows(base: DataFrame, summary: DataFrame) -> DataFrame:
-    j = base.join(summary, "trip_id")
-    cols = [F.coalesce(F.col(f"_new_{c}.value"), F.col(c)).alias(c) if c in FIX_FIELDS else F.col(c)
-            for c in base.columns]
-    return j.select(*cols, F.col("n_fixes").cast("long").alias("n_fixes"), "last_fixed_at",
-                    (F.col("_cancelled") == 1).alias("_removed"))
+def _versions(spark: SparkSession, out_root: str, before: int | None = None) -> tuple[dict[int, int], int]:
+    """The batch that last wrote each bucket, and the number of buckets."""
+    log = spark.read.schema(VERSIONS).parquet(f"{out_root}/versions")
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    rows = log.groupBy("bucket").agg(F.max("batch_id"), F.max("n_buckets")).collect()
+    return {r[0]: r[1] for r in rows}, rows[0][2] if rows else 1
 
 
-def _process(out_root: str):
+def _read_buckets(spark: SparkSession, out_root: str, versions: dict[int, int]) -> DataFrame:
+    schema = f"{TRIP_SCHEMA}, {SUMMARY_SCHEMA}"
+    if not versions:
+        return spark.createDataFrame([], schema)
+    folders = [f"{out_root}/trips/batch_id={batch_id}/bucket={bucket}" for bucket, batch_id in versions.items()]
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def write_start(trips_latest: DataFrame, out_root: str, n_buckets: int | None = None) -> None:
+    """Write the starting table, one row per trip, unless an earlier run already did."""
+    spark = trips_latest.sparkSession
+    try:
+        spark.read.schema(VERSIONS).parquet(f"{out_root}/versions")
+        return
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    n_buckets = n_buckets or max(8, trips_latest.count() // TRIPS_PER_BUCKET)
+    unfixed = spark.createDataFrame([], f"trip_id bigint, {SUMMARY_SCHEMA}")
+    rows = trips_latest.join(unfixed, "trip_id", "left").fillna(0, ["n_fixes", "_cancelled"])
+    filled = [r[0] for r in trips_latest.select(_bucket(n_buckets)).distinct().collect()]
+    _write_version(rows, filled, n_buckets, out_root, START)
+
+
+def _merge_batch(out_root: str):
+    """A foreachBatch function that merges a batch of fixes into the buckets of the trips it names."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        base = spark.read.parquet(os.path.join(out_root, "base"))
-        part = partial_fix_summary(batch.join(base.select("trip_id"), "trip_id", "left_semi"))
-        write_delta(part, os.path.join(out_root, "summaries"), batch_id)
-        parts = read_deltas(spark, os.path.join(out_root, "summaries"))
-        upto = parts.where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(os.path.join(out_root, "summaries", "deltas", f"batch_id={batch_id}"))
-        merged = merge_fix_summaries(upto.join(touched.select("trip_id"), "trip_id", "left_semi"))
-        write_delta(_updated_rows(base, merged), os.path.join(out_root, "trips"), batch_id)
+        versions, n_buckets = _versions(spark, out_root, before=batch_id)
+        named = {r[0] for r in batch.select(_bucket(n_buckets)).distinct().collect()}
+        touched = {bucket: last for bucket, last in versions.items() if bucket in named}
+        if not touched:
+            return
+        old = _read_buckets(spark, out_root, touched).alias("old")
+        new = partial_fix_summary(batch).alias("new")
+        latest = ["last_fixed_at", "_cancelled", *[f"_new_{c}" for c in FIX_FIELDS]]
+        merged = {c: F.greatest(f"old.{c}", f"new.{c}") for c in latest}
+        merged["n_fixes"] = F.col("old.n_fixes") + F.coalesce("new.n_fixes", F.lit(0))
+        rows = old.join(new, "trip_id", "left").select(
+            *[merged[c].alias(c) if c in merged else F.col(f"old.{c}") for c in old.columns])
+        _write_version(rows, list(touched), n_buckets, out_root, batch_id)
     return run
 
 
 def start_fix_merge(spark: SparkSession, trips_latest: DataFrame, fixes_path: str, out_root: str,
                     checkpoint: str, files_per_batch: int | None = None,
-                    available_now: bool = True) -> StreamingQuery:
-    """Start applying fixes from Parquet files landing in ``fixes_path`` (oldest first)."""
-    write_base(trips_latest, out_root)
+                    available_now: bool = True, n_buckets: int | None = None) -> StreamingQuery:
+    """Start applying fixes from Parquet files landing in ``fixes_path`` (oldest first).
+
+    ``n_buckets`` counts only when the table is first written; by default it
+    follows the number of trips.
+    """
+    write_start(trips_latest, out_root, n_buckets)
     reader = spark.readStream.schema(FIX_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    w = (reader.parquet(fixes_path).writeStream.foreachBatch(_process(out_root))
+    w = (reader.parquet(fixes_path).writeStream.foreachBatch(_merge_batch(out_root))
          .option("checkpointLocation", checkpoint).queryName("trip_fix_merge"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def read_fix_merged(spark: SparkSession, out_root: str) -> DataFrame:
-    """The corrected trip table: untouched base rows plus the latest upsert of each
-    corrected trip, cancelled trips removed."""
-    base = spark.read.parquet(os.path.join(out_root, "base"))
-    deltas = read_deltas(spark, os.path.join(out_root, "trips"))
-    plain = base.select(*base.columns, F.lit(0).cast("long").alias("n_fixes"),
-                        F.lit(None).cast("timestamp").alias("last_fixed_at"))
-    if deltas is None:
-        return plain
-    latest = latest_by_key(deltas, ["trip_id"])
-    untouched = plain.join(latest.select("trip_id"), "trip_id", "left_anti")
-    changed = latest.where(~F.col("_removed")).select(*plain.columns)
-    return untouched.unionByName(changed)
+    """The corrected trip table, without cancelled trips."""
+    trips = _read_buckets(spark, out_root, _versions(spark, out_root)[0]).where("_cancelled = 0")
+    summary = [c for c in trips.columns if c.startswith("_")]
+    fixed = {c: F.coalesce(f"_new_{c}.value", c) for c in FIX_FIELDS}
+    return trips.withColumns(fixed).drop(*summary)
