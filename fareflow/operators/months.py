@@ -11,16 +11,16 @@ from fareflow.functions.calendar import year_month
 MONTH = "trip_month"
 
 
-def stored_months(rows: DataFrame, path: str) -> list[str | None]:
-    """Months that the table at ``path`` has; none if there is no table yet."""
+def stored_months(rows: DataFrame, path: str, column: str = MONTH) -> list[str | None]:
+    """Months that the table at ``path`` has in its partition ``column``; none if there is no table yet."""
     spark = rows.sparkSession
     try:
-        table = spark.read.schema(rows.schema.add(MONTH, "string")).parquet(path)
+        table = spark.read.schema(rows.drop(column).schema.add(column, "string")).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
-    return [row[0] for row in table.select(MONTH).distinct().collect()]
+    return [row[0] for row in table.select(column).distinct().collect()]
 
 
 def replace_months(rows: DataFrame, path: str) -> None:
