@@ -2,29 +2,20 @@
 
     python -m fareflow.jobs.trip_history --tables /data/fleet --table /data/trips_current
 
-Each run writes a new version folder ``<table>/v=<n>`` computed from the
-tables, plus ``<table>/orphans/v=<n>`` listing fixes of unknown trips, and
-then records ``n`` in ``<table>/CURRENT``. The merge is idempotent: a rerun
-with the same log writes an identical version.
+The corrected table lies in ``<table>/trips``, partitioned by trip month. Each
+run replaces its months in place; one with the same log leaves the same rows.
+``<table>/orphans`` lists the fixes of unknown trips.
 """
 
 from __future__ import annotations
 
 import argparse
-import os
 
+from fareflow.operators.months import replace_months
 from fareflow.plans import history
 from fareflow.session import build_session
 
 
-def _next_version(table: str) -> int:
-    try:
-        with open(os.path.join(table, "CURRENT")) as fh:
-            return int(fh.read().strip()) + 1
-    except FileNotFoundError:
-        return 1
-
-
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     ap.add_argument("--tables", required=True, help="folder holding cab_trips and trip_fixes")
@@ -32,14 +23,8 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--master", default=None)
     args = ap.parse_args(argv)
     spark = build_session(master=args.master, app_name="fareflow-trip-history")
-    v = _next_version(args.table)
-    history.trip_fix_merge(spark, args.tables).write.mode("overwrite").parquet(f"{args.table}/v={v}")
-    history.trip_fix_orphans(spark, args.tables).write.mode("overwrite").parquet(f"{args.table}/orphans/v={v}")
-    os.makedirs(args.table, exist_ok=True)
-    tmp = os.path.join(args.table, "CURRENT.tmp")
-    with open(tmp, "w") as fh:
-        fh.write(str(v))
-    os.replace(tmp, os.path.join(args.table, "CURRENT"))
+    replace_months(history.trip_fix_merge(spark, args.tables), f"{args.table}/trips")
+    history.trip_fix_orphans(spark, args.tables).write.mode("overwrite").parquet(f"{args.table}/orphans")
 
 
 if __name__ == "__main__":

@@ -3,16 +3,16 @@
 Each micro-batch writes its rows to ``<root>/deltas/batch_id=<id>``, replacing
 that folder if the batch is replayed after a failure, so a retried batch is
 never applied twice. Readers resolve the table as the latest delta per key
-(merge on read); ``compact`` folds the deltas into one snapshot.
+(merge on read).
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 # The file source skips files older than this against the newest one seen. A century skips none.
 MAX_FILE_AGE = "36500d"
@@ -31,7 +31,9 @@ def read_deltas(spark: SparkSession, root: str) -> DataFrame | None:
     """All deltas with their ``batch_id``; None before the first batch."""
     try:
         return spark.read.parquet(os.path.join(root, "deltas"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -57,8 +59,3 @@ def read_upserted(spark: SparkSession, root: str, keys: list[str], schema: str |
             raise ValueError(f"no batches under {root}")
         return spark.createDataFrame([], schema)
     return latest_by_key(deltas, keys)
-
-
-def compact(spark: SparkSession, root: str, keys: list[str], dest: str) -> None:
-    """Write the resolved table once to ``dest`` (a new folder)."""
-    read_upserted(spark, root, keys).write.mode("overwrite").parquet(dest)

@@ -1,21 +1,16 @@
-import os
-
 from fareflow.jobs import trip_history
 from fareflow.plans import history, register
 
 
 def test_trip_history_job_is_idempotent(spark, odd_dir, tmp_path):
     table = str(tmp_path / "trips_current")
+    want = history.trip_fix_merge(spark, odd_dir)
     trip_history.main(["--tables", odd_dir, "--table", table])
+    first = sorted(spark.read.parquet(f"{table}/trips").select(*want.columns).collect(), key=str)
     trip_history.main(["--tables", odd_dir, "--table", table])
-    with open(os.path.join(table, "CURRENT")) as fh:
-        assert fh.read().strip() == "2"
-    v1 = spark.read.parquet(f"{table}/v=1").collect()
-    v2 = spark.read.parquet(f"{table}/v=2").collect()
-    assert sorted(v1) == sorted(v2)
-    assert len(v1) == history.trip_fix_merge(spark, odd_dir).count()
-    orphans = spark.read.parquet(f"{table}/orphans/v=2")
-    assert orphans.count() == history.trip_fix_orphans(spark, odd_dir).count() > 0
+    second = spark.read.parquet(f"{table}/trips").select(*want.columns)
+    assert sorted(second.collect(), key=str) == first == sorted(want.collect(), key=str)
+    assert spark.read.parquet(f"{table}/orphans").count() == history.trip_fix_orphans(spark, odd_dir).count() > 0
 
 
 def test_fix_merge_is_idempotent(spark, odd_dir):
