@@ -183,17 +183,17 @@ FROM c GROUP BY 1
 def trip_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trip ids delivered more than once, whether the copies agree, and their time span."""
     t = tables.trips(spark, folder)
-    whole_row = F.struct(*[F.col(c) for c in t.columns])
-    g = t.groupBy("trip_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(whole_row).alias("n_distinct"),
+    rows = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    n_amounts = F.count("total_amount")
+    g = rows.groupBy("trip_id").agg(
+        F.sum("_copies").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct"),
         F.min("recorded_at").alias("first_recorded_at"),
         F.max("recorded_at").alias("last_recorded_at"),
-        (F.count_distinct("total_amount")
-         + F.max(F.col("total_amount").isNull().cast("int"))).alias("_amounts"))
+        # A missing amount beside a present one is a difference too.
+        F.when(n_amounts == 0, False).otherwise((n_amounts < F.count(F.lit(1))) | (F.min("total_amount") != F.max("total_amount"))).alias("amounts_differ"))
     return g.where(F.col("n_rows") > 1).select(
-        "trip_id", "n_rows", "n_distinct", "first_recorded_at", "last_recorded_at",
-        (F.col("_amounts") > 1).alias("amounts_differ"))
+        "trip_id", "n_rows", "n_distinct", "first_recorded_at", "last_recorded_at", "amounts_differ")
 
 
 TRIP_DUPLICATE_REPORT_SQL = """
