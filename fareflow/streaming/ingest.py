@@ -20,6 +20,8 @@ from fareflow.plans.landing import INGESTED_COLUMNS, LANDING_ORDER, quarantine_l
 from fareflow.sources.landing import file_lines
 from fareflow.streaming.upsert import MAX_FILE_AGE, read_deltas, write_delta
 
+BYTES_PER_BATCH = 4_000_000_000
+
 
 def _process(out_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -32,9 +34,13 @@ def _process(out_root: str):
 
 def start_trip_ingest(spark: SparkSession, landing_path: str, out_root: str, checkpoint: str,
                       files_per_batch: int | None = None, available_now: bool = True,
-                      pattern: str = "*.csv", max_file_age: str = MAX_FILE_AGE) -> StreamingQuery:
+                      pattern: str = "*.csv", max_file_age: str = MAX_FILE_AGE,
+                      bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
     """Start ingesting CSV files as they land in ``landing_path`` (oldest files first).
 
+    A batch takes files up to ``bytes_per_batch`` in all, so many small files
+    cost no more batches than a few large ones. ``files_per_batch`` bounds it by
+    their number instead.
     Files older than ``max_file_age`` relative to the newest file seen are
     skipped by the file source; the default keeps late, re-landed files.
     """
@@ -42,6 +48,8 @@ def start_trip_ingest(spark: SparkSession, landing_path: str, out_root: str, che
               .option("pathGlobFilter", pattern).option("maxFileAge", max_file_age))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     files = reader.load(landing_path).select("value", "_metadata")
     w = (files.writeStream.foreachBatch(_process(out_root))
          .option("checkpointLocation", checkpoint).queryName("trip_ingest"))

@@ -3,9 +3,10 @@
 import datetime as dt
 import os
 
+from fareflow.functions.parsing import CSV_HEADER
 from fareflow.plans import history
 from fareflow.sources import tables
-from fareflow.streaming import aggregates, corrections
+from fareflow.streaming import aggregates, corrections, ingest
 
 
 def feed_trip(day: int, recorded: tuple[int, int], zone: int | None = 1, amount: float | None = 10.0):
@@ -75,3 +76,17 @@ def test_fixes_of_an_empty_trip_table(spark, odd_dir, tmp_path):
     corrections.write_start(spark.createDataFrame([], aggregates.TRIP_SCHEMA), out)
     corrections._merge_batch(out)(tables.trip_fixes(spark, odd_dir), 0)
     assert corrections.read_fix_merged(spark, out).count() == 0
+
+
+def test_ingest_batches_follow_bytes_not_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(12):
+        # Made-up trips, one per file.
+        (landing / f"trips_{i:02d}.csv").write_text(f"{CSV_HEADER}\n{i},7,F,1,2,1,2024-01-01,Day,5,0.50,9.00\n")
+    size = (landing / "trips_00.csv").stat().st_size
+    for name, limit, n_batches in (("whole", 1_000_000, 1), ("cut", 5 * size, 3)):
+        out = str(tmp_path / name)
+        ingest.start_trip_ingest(spark, str(landing), out, f"{out}-progress", bytes_per_batch=limit).awaitTermination()
+        assert len([d for d in os.listdir(f"{out}/trips/deltas") if d.startswith("batch_id=")]) == n_batches
+        assert sorted(r.trip_id for r in ingest.read_ingested(spark, out).collect()) == list(range(12))
