@@ -1,16 +1,18 @@
 """Apply the operator's correction log to the trip table as fixes are logged.
 
-The trip table lies in hash buckets of trip_id. Every trip carries a summary of
-its fixes so far: their number, the last one's time, a cancel flag and the
-latest new value of each field. Summaries merge with sum and max, so the table
-does not depend on how the log is cut into batches.
-
-A batch reads and rewrites only the buckets of the trips it names. It writes
-them to a folder of its own and then records them in the ``versions`` table.
-Readers take each bucket from the last batch recorded there, so there are no
-deltas to merge and an unfinished batch is never seen. A replayed batch starts
-from the same buckets and replaces its own folder. Older versions of a bucket
-are no longer read and may be removed by the storage's retention rules.
+The trip table lies in hash buckets of trip_id and is written once. Beside it
+lies, in the same buckets, a summary of the fixes of each corrected trip: their
+number, the last one's time, a cancel flag and the latest new value of each
+field. Summaries merge with sum and max, so the table does not depend on how the
+log is cut into batches. Readers join both, one row per trip on either side.
+
+A batch reads and rewrites only the summaries in the buckets it names, so its
+work follows the corrections and not the trips. It writes them to a folder of
+its own and then records them in the ``versions`` table. Readers take each
+bucket's summaries from the last batch recorded there, so an unfinished batch is
+never seen. A replayed batch starts from the same summaries and replaces its own
+folder. Older versions are no longer read and may be removed by the storage's
+retention rules.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareflow.operators.latest import FIX_FIELDS, partial_fix_summary
+from fareflow.operators.latest import FIX_FIELDS, apply_summary, merge_fix_summaries, partial_fix_summary
 from fareflow.streaming.aggregates import TRIP_SCHEMA
 from fareflow.streaming.upsert import MAX_FILE_AGE
 
@@ -39,10 +41,10 @@ def _bucket(n_buckets: int) -> Column:
     return F.pmod(F.xxhash64("trip_id"), F.lit(n_buckets)).cast("int")
 
 
-def _write_version(rows: DataFrame, buckets: list[int], n_buckets: int, out_root: str, batch_id: int) -> None:
+def _write_version(rows: DataFrame, table: str, buckets: list[int], n_buckets: int, out_root: str, batch_id: int) -> None:
     """Write ``rows``, which fill the ``buckets``, and then record these."""
     (rows.withColumn("bucket", _bucket(n_buckets)).hint("rebalance", "bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{out_root}/trips/batch_id={batch_id}"))
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{out_root}/{table}/batch_id={batch_id}"))
     written = rows.sparkSession.createDataFrame([(batch_id, b, n_buckets) for b in buckets], VERSIONS)
     written.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/versions/written_by={batch_id}")
 
@@ -56,14 +58,19 @@ def _versions(spark: SparkSession, out_root: str, before: int | None = None) ->
     return {r[0]: r[1] for r in rows}, rows[0][2] if rows else 1
 
 
-def _read_buckets(spark: SparkSession, out_root: str, versions: dict[int, int]) -> DataFrame:
-    schema = f"{TRIP_SCHEMA}, {SUMMARY_SCHEMA}"
+def _read_buckets(spark: SparkSession, out_root: str, table: str, schema: str, versions: dict[int, int]) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], schema)
-    folders = [f"{out_root}/trips/batch_id={batch_id}/bucket={bucket}" for bucket, batch_id in versions.items()]
+    folders = [f"{out_root}/{table}/batch_id={batch_id}/bucket={bucket}" for bucket, batch_id in versions.items()]
     return spark.read.schema(schema).parquet(*folders)
 
 
+def _read_summaries(spark: SparkSession, out_root: str, versions: dict[int, int]) -> DataFrame:
+    """The summaries in the buckets of ``versions``; a bucket has none before its first fix."""
+    fixed = {bucket: batch_id for bucket, batch_id in versions.items() if batch_id != START}
+    return _read_buckets(spark, out_root, "fixes", f"trip_id bigint, {SUMMARY_SCHEMA}", fixed)
+
+
 def write_start(trips_latest: DataFrame, out_root: str, n_buckets: int | None = None) -> None:
     """Write the starting table, one row per trip, unless an earlier run already did."""
     spark = trips_latest.sparkSession
@@ -74,14 +81,12 @@ def write_start(trips_latest: DataFrame, out_root: str, n_buckets: int | None =
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
     n_buckets = n_buckets or max(8, trips_latest.count() // TRIPS_PER_BUCKET)
-    unfixed = spark.createDataFrame([], f"trip_id bigint, {SUMMARY_SCHEMA}")
-    rows = trips_latest.join(unfixed, "trip_id", "left").fillna(0, ["n_fixes", "_cancelled"])
     filled = [r[0] for r in trips_latest.select(_bucket(n_buckets)).distinct().collect()]
-    _write_version(rows, filled, n_buckets, out_root, START)
+    _write_version(trips_latest, "trips", filled, n_buckets, out_root, START)
 
 
 def _merge_batch(out_root: str):
-    """A foreachBatch function that merges a batch of fixes into the buckets of the trips it names."""
+    """A foreachBatch function that merges a batch of fixes into the summaries of the trips it names."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         versions, n_buckets = _versions(spark, out_root, before=batch_id)
@@ -89,14 +94,9 @@ def _merge_batch(out_root: str):
         touched = {bucket: last for bucket, last in versions.items() if bucket in named}
         if not touched:
             return
-        old = _read_buckets(spark, out_root, touched).alias("old")
-        new = partial_fix_summary(batch).alias("new")
-        latest = ["last_fixed_at", "_cancelled", *[f"_new_{c}" for c in FIX_FIELDS]]
-        merged = {c: F.greatest(f"old.{c}", f"new.{c}") for c in latest}
-        merged["n_fixes"] = F.col("old.n_fixes") + F.coalesce("new.n_fixes", F.lit(0))
-        rows = old.join(new, "trip_id", "left").select(
-            *[merged[c].alias(c) if c in merged else F.col(f"old.{c}") for c in old.columns])
-        _write_version(rows, list(touched), n_buckets, out_root, batch_id)
+        new = partial_fix_summary(batch).where(_bucket(n_buckets).isin(list(touched)))
+        rows = merge_fix_summaries(_read_summaries(spark, out_root, touched).unionByName(new))
+        _write_version(rows, "fixes", list(touched), n_buckets, out_root, batch_id)
     return run
 
 
@@ -120,7 +120,6 @@ def start_fix_merge(spark: SparkSession, trips_latest: DataFrame, fixes_path: st
 
 def read_fix_merged(spark: SparkSession, out_root: str) -> DataFrame:
     """The corrected trip table, without cancelled trips."""
-    trips = _read_buckets(spark, out_root, _versions(spark, out_root)[0]).where("_cancelled = 0")
-    summary = [c for c in trips.columns if c.startswith("_")]
-    fixed = {c: F.coalesce(f"_new_{c}.value", c) for c in FIX_FIELDS}
-    return trips.withColumns(fixed).drop(*summary)
+    versions = _versions(spark, out_root)[0]
+    trips = _read_buckets(spark, out_root, "trips", TRIP_SCHEMA, dict.fromkeys(versions, START))
+    return apply_summary(trips, _read_summaries(spark, out_root, versions))

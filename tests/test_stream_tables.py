@@ -71,6 +71,21 @@ def test_fix_batches_rewrite_only_their_buckets(spark, odd_dir, tmp_path):
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0 and want.count() > 0
 
 
+def test_fix_batch_writes_only_corrected_trips(spark, tmp_path):
+    out = str(tmp_path / "table")
+    trip = feed_trip(1, (1, 9))
+    # Made-up trips, and fixes of one of them in two batches.
+    trips = spark.createDataFrame([(i, *trip[1:]) for i in range(500)], aggregates.TRIP_SCHEMA)
+    corrections.write_start(trips, out, n_buckets=1)
+    merge = corrections._merge_batch(out)
+    for batch_id, amount in enumerate((20.0, 30.0)):
+        fix = (batch_id, 7, trip[-1], "update", None, amount, None, None, "made up")
+        merge(spark.createDataFrame([fix], corrections.FIX_SCHEMA), batch_id)
+    assert sum(spark.read.parquet(f"{out}/{name}").where("batch_id >= 0").count() for name in os.listdir(out) if name != "versions") == 2
+    got = corrections.read_fix_merged(spark, out)
+    assert got.count() == 500 and [tuple(r) for r in got.where("n_fixes > 0").select("trip_id", "total_amount", "n_fixes").collect()] == [(7, 30.0, 2)]
+
+
 def test_fixes_of_an_empty_trip_table(spark, odd_dir, tmp_path):
     out = str(tmp_path / "table")
     corrections.write_start(spark.createDataFrame([], aggregates.TRIP_SCHEMA), out)
