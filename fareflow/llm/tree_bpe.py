@@ -31,15 +31,25 @@ class TreeEncoder:
         self.inner = Tokenizer.from_str(json.dumps(settings)).model
         special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        self.space = re.compile(r"\s")
         self.long_run = re.compile(r"\S{%d}" % RUN)
 
+    def has_long_run(self, text: str) -> bool:
+        """Whether a text has ``RUN`` characters in a row without white space.
+
+        Such a run covers one of the text's blocks of half that length, and most blocks show a white space at once.
+        """
+        half = RUN // 2
+        return (any(not self.space.search(text, i, i + half) for i in range(0, len(text) - half + 1, half))
+                and self.long_run.search(text) is not None)
+
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
+        long = {i for i, text in enumerate(texts) if self.has_long_run(text)}
         out = [e.ids for e in self.tokenizer.encode_batch_fast(
-            ["" if self.long_run.search(t) else t for t in texts], add_special_tokens=False)]
-        for i, text in enumerate(texts):
-            if self.long_run.search(text):
-                out[i] = self.encode_long(text)
+            ["" if i in long else t for i, t in enumerate(texts)], add_special_tokens=False)]
+        for i in long:
+            out[i] = self.encode_long(texts[i])
         return out
 
     def encode_long(self, text: str) -> list[int]:

@@ -7,6 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from fareflow.llm.token_ids import VOCABULARY, read_tokenizer, token_digests
+from fareflow.llm.tree_bpe import RUN, TreeEncoder
 
 
 def test_digests_equal_the_library(spark):
@@ -21,3 +22,11 @@ def test_digests_equal_the_library(spark):
         whole = plain.decode(ids, skip_special_tokens=False)
         assert got[i] == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(whole.encode()).hexdigest())
     assert token_digests(rows.limit(0), read_tokenizer()).count() == 0
+
+
+def test_long_runs_are_found_wherever_they_start():
+    encoder = TreeEncoder(read_tokenizer())
+    for start in (0, 1, RUN // 2 - 1, RUN // 2, RUN + 7):
+        for length in (RUN - 1, RUN):
+            text = ("ab " * RUN)[:start] + " " + "x" * length + " end"
+            assert encoder.has_long_run(text) == (length == RUN)
