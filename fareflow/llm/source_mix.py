@@ -121,12 +121,21 @@ def mix_sources(rows: DataFrame, size: str, by: list[str], seed: int = 0) -> Dat
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as its taken words fill it, rounded. Documents without words stay once."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count("text").alias("size"),
-                       F.xxhash64("text").alias("text_hash"))
+    """The mix itself: each document as often as its taken words fill it, rounded. Documents without words stay once.
+
+    Only sizes and hashes go through the mix. The texts are shuffled once, to
+    meet their number of copies; of equal rows, one stands for the copies of all.
+    """
+    whole = [*docs.columns, *[F.col(c).isNull() for c in docs.columns]]
+    keys = ["_row_0", "_row_1"]
+    keyed = docs.withColumns({key: F.xxhash64(F.lit(seed), *whole) for seed, key in enumerate(keys)})
+    rows = keyed.select(*keys, "doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("text_hash"))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    mixed = mix_sources(rows, "size", ["doc_id", "text_hash"])
-    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+    times = (mix_sources(rows, "size", ["doc_id", "text_hash"]).groupBy(*keys).agg(F.sum(copies).cast("int").alias("_times"))
+             .where("_times > 0"))
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return (keyed.join(times, keys).withColumn("_first", first).where("_first = 1")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
