@@ -12,13 +12,19 @@ from fareflow.operators.months import stored_months
 from fareflow.plans.history import DELIVERY_ORDER
 from fareflow.sources import tables
 
+# A task sorts about this many deliveries and corrections, however large the tables are.
+ROWS_PER_TASK = 200_000
+
 
 def trip_months(trips: DataFrame, fixes: DataFrame) -> DataFrame:
     """One row per trip and month in which something about it arrived.
 
     It holds the month's latest delivery, latest corrected amount and whether
-    the trip was cancelled. Copies and long correction logs shrink before the shuffle.
+    the trip was cancelled. All rows of a trip lie in one partition, which later
+    steps per trip use without another shuffle. Nothing is sorted before that
+    shuffle, because an input split may hold many more rows than a task can sort in memory.
     """
+    n_tasks = max(trips.sparkSession.sparkContext.defaultParallelism, 1 + (trips.count() + fixes.count()) // ROWS_PER_TASK)
     nothing = F.lit(None)
     delivery = F.struct(*DELIVERY_ORDER)
     amount = F.struct("fixed_at", "fix_id", "total_amount")
@@ -27,7 +33,7 @@ def trip_months(trips: DataFrame, fixes: DataFrame) -> DataFrame:
     fixed = fixes.select("trip_id", utc_year_month("fixed_at").alias("month"), nothing.alias("delivery"),
                          F.when(F.col("total_amount").isNotNull(), amount).alias("amount"),
                          (F.col("action") == "cancel").alias("cancelled"))
-    return (received.unionByName(fixed).groupBy("trip_id", "month")
+    return (received.unionByName(fixed).repartition(n_tasks, "trip_id").groupBy("trip_id", "month")
             .agg(*[F.max(c).alias(c) for c in ("delivery", "amount", "cancelled")]))
 
 

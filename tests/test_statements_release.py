@@ -24,6 +24,13 @@ def test_months_of_a_driver_sum_to_the_corrected_table(spark, odd_dir):
         assert paid.get(driver, 0) == pytest.approx(total or 0, abs=1e-3)
 
 
+def test_tasks_grow_in_number_not_in_size(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(statements, "ROWS_PER_TASK", 100)
+    trips, fixes = tables.trips(spark, odd_dir), tables.trip_fixes(spark, odd_dir)
+    months = statements.trip_months(trips, fixes)
+    assert months.rdd.getNumPartitions() == 1 + (trips.count() + fixes.count()) // 100
+
+
 def test_closed_months_stay_as_written(spark, odd_dir, tmp_path):
     out = str(tmp_path / "statements")
     trips, fixes = tables.trips(spark, odd_dir), tables.trip_fixes(spark, odd_dir)
