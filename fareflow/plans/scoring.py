@@ -19,8 +19,8 @@ def score_new_trips(history: DataFrame, new_trips: DataFrame) -> DataFrame:
     rows = enc.model_rows(history)
     levels = enc.discover_levels(rows, enc.CATEGORICAL_FEATURES)
     fit = fit_least_squares(enc.design(rows, levels), enc.feature_names(levels), enc.CATEGORICAL_FEATURES)
-    scored = fit.predict(enc.design(enc.scoring_rows(new_trips), levels), "predicted_amount")
-    return scored.select("trip_id", "predicted_amount", F.col("label").alias("actual_amount"))
+    scored = fit.predict(enc.scoring_rows(new_trips), "predicted_amount", levels)
+    return scored.select("trip_id", "predicted_amount", F.col(enc.LABEL).alias("actual_amount"))
 
 
 def fare_scoring_new_trips(spark: SparkSession, folder: str) -> DataFrame:
